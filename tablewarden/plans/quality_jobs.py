@@ -16,7 +16,11 @@ from .common import CURRENT_SQL, current_employment, tables
 from .hr import (EMPLOYMENT_COLUMNS, EMPLOYMENT_KEY, FOREIGN_KEYS, HEAD_SHARE_LIMIT, KEY_CANDIDATES,
                  STAFF_SHARE_LIMIT, UNIQUE_KEYS)
 
-SHARE_RULE = (F.col("share") > 0) & (F.col("share") <= 1)
+
+
+def share_rule():
+    """The appointment share rule: 0 < share <= 1."""
+    return (F.col("share") > 0) & (F.col("share") <= 1)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +36,7 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 def check_row_rule(spark: SparkSession, root: str) -> DataFrame:
     """(seq, share) of rows whose share breaks 0 < share <= 1 (null passes)."""
     t = tables(spark, root)
-    return quality.rule_violations(t.employment, SHARE_RULE, ["seq", "share"])
+    return quality.rule_violations(t.employment, share_rule(), ["seq", "share"])
 
 
 CHECK_ROW_RULE_SQL = "SELECT seq, share FROM employment WHERE NOT (share > 0 AND share <= 1)"
@@ -161,7 +165,7 @@ def integrity_violations(t) -> dict[str, DataFrame]:
     """Every rule's violation rows, keyed by rule name."""
     return {
         "not_null": quality.null_violations(t.employment, "seq", EMPLOYMENT_COLUMNS),
-        "share_range": quality.rule_violations(t.employment, SHARE_RULE, ["seq", "share"]),
+        "share_range": quality.rule_violations(t.employment, share_rule(), ["seq", "share"]),
         "primary_key": quality.key_violations(t.employment, EMPLOYMENT_KEY, "seq"),
         "unique": _unique(t),
         "foreign_key": _foreign(t),
