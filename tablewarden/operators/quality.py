@@ -30,9 +30,18 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_col: str) -> DataFram
     return best.select(*[F.col(f"_r.{c}").alias(c) if c not in key else F.col(c) for c in df.columns])
 
 
-def current_rows(raw: DataFrame, required: Sequence[str], key: Sequence[str], order_col: str) -> DataFrame:
-    """One usable row per key: rows with every required column present, first by ``order_col``."""
+def current_rows(raw: DataFrame, required: Sequence[str], key: Sequence[str], order_col: str,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    """One usable row per key: rows with every required column present, first by ``order_col``.
+
+    ``columns`` limits the carried columns (key and order always kept), so
+    a report that does not need a wide column never reads it: pruning
+    cannot reach inside the aggregate that picks the first row.
+    """
     kept = raw.where(~any_null(required))
+    if columns is not None:
+        keep = [c for c in raw.columns if c in set(key) | {order_col} | set(columns)]
+        kept = kept.select(*keep)
     return first_per_key(kept, key, order_col)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import access, reports
 from ..sources.catalog import ROW_COLUMNS
 from ..config import run_folder
-from .common import (CURRENT_SQL, EXAMPLE_EMPLOYEE_SQL, EXAMPLE_HEAD_SQL, PRINCIPAL_SQL,
+from .common import (REPORT_COLUMNS, CURRENT_SQL, EXAMPLE_EMPLOYEE_SQL, EXAMPLE_HEAD_SQL, PRINCIPAL_SQL,
                      current_employment, example_employee, example_head, principal, tables)
 from .hr import ROLE_HEAD, TABLE_COLUMNS
 
@@ -162,7 +162,7 @@ VIEW_DEPARTMENTS_HEAD_SQL = POLICY_DEPT_HEAD_SQL
 def visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every login's visible appointment keys, evaluated for all logins at once."""
     t = tables(spark, root)
-    return access.visibility_matrix(current_employment(t), t.departments, t.auth_user, t.memberships)
+    return access.visibility_matrix(current_employment(t, REPORT_COLUMNS), t.departments, t.auth_user, t.memberships)
 
 
 VISIBILITY_MATRIX_SQL = f"""WITH {CURRENT_SQL},
@@ -180,7 +180,7 @@ FROM l JOIN cur c ON (l.is_emp AND c.fio = l.fio)
 def headcount_by_position(spark: SparkSession, root: str, login: str | None = None) -> DataFrame:
     """Flagship: visible appointments and total share per position, largest first."""
     t = tables(spark, root)
-    visible = access.visible_employment(current_employment(t), t.departments, _head(t, login))
+    visible = access.visible_employment(current_employment(t, REPORT_COLUMNS), t.departments, _head(t, login))
     return reports.headcount_ordered(visible)
 
 
@@ -193,7 +193,7 @@ def headcount_all_heads(spark: SparkSession, root: str) -> DataFrame:
     """The headcount for every head login at once."""
     t = tables(spark, root)
     head_depts = access.head_departments_by_login(t.departments, t.auth_user, t.memberships)
-    return reports.heads_headcount(current_employment(t), head_depts).select(
+    return reports.heads_headcount(current_employment(t, REPORT_COLUMNS), head_depts).select(
         "login_name", "position", "n", "total_share")
 
 
@@ -220,7 +220,7 @@ def filtered_count(spark: SparkSession, root: str, login: str | None = None,
     the principal's visible rows is counted.
     """
     t = tables(spark, root)
-    visible = access.visible_employment(current_employment(t), t.departments, _head(t, login))
+    visible = access.visible_employment(current_employment(t, REPORT_COLUMNS), t.departments, _head(t, login))
     if dept_no is None and position is None:
         dept_no, position = _busiest_pair(visible)
     return reports.filtered_count(visible, dept_no, position)
@@ -237,7 +237,7 @@ def full_coverage_as_caller(spark: SparkSession, root: str, login: str | None =
     """Full coverage evaluated over only the rows the caller may see."""
     t = tables(spark, root)
     p = _employee(t, login)
-    cur = current_employment(t)
+    cur = current_employment(t, REPORT_COLUMNS)
     depts = access.visible_departments(t.departments, cur, p)
     visible = access.visible_employment(cur, t.departments, p)
     if target_position is None:

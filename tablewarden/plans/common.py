@@ -22,9 +22,17 @@ def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def current_employment(t: Tables) -> DataFrame:
-    """One usable row per appointment key of the raw snapshot, lowest seq first."""
-    return current_rows(t.employment, REQUIRED_FOR_CURRENT, EMPLOYMENT_KEY, "seq")
+# Columns reports read from current appointments; the free-text descriptor
+# is left out so that it is not scanned.
+REPORT_COLUMNS = ["dept_name", "share"]
+
+
+def current_employment(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    """One usable row per appointment key of the raw snapshot, lowest seq first.
+
+    ``columns`` names the non-key columns to carry (all by default).
+    """
+    return current_rows(t.employment, REQUIRED_FOR_CURRENT, EMPLOYMENT_KEY, "seq", columns)
 
 
 def example_head(t: Tables, cur: DataFrame | None = None) -> str:
@@ -33,7 +41,7 @@ def example_head(t: Tables, cur: DataFrame | None = None) -> str:
     Ties go to the smaller login name.  One small aggregate whose single
     top row is brought to the driver.
     """
-    cur = current_employment(t) if cur is None else cur
+    cur = current_employment(t, REPORT_COLUMNS) if cur is None else cur
     heads = (t.memberships.where(F.col("role") == ROLE_HEAD).select("login_name").distinct()
              .join(t.auth_user, "login_name"))
     depts = (t.departments.join(heads.withColumnRenamed("fio", "head_fio"), "head_fio")
@@ -46,7 +54,7 @@ def example_head(t: Tables, cur: DataFrame | None = None) -> str:
 
 def example_employee(t: Tables, cur: DataFrame | None = None) -> str:
     """The employee-only login with the most current appointments (ties: smaller name)."""
-    cur = current_employment(t) if cur is None else cur
+    cur = current_employment(t, REPORT_COLUMNS) if cur is None else cur
     roles = access.login_roles(t.memberships).where(F.col("is_employee") & ~F.col("is_head"))
     people = roles.join(t.auth_user, "login_name").select("login_name", "fio")
     load = (people.join(cur.select("fio", "seq"), "fio", "left")

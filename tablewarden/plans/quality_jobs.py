@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import run_folder
 from ..functions.joins import anti_join
 from ..operators import quality
-from .common import CURRENT_SQL, current_employment, tables
+from .common import REPORT_COLUMNS, CURRENT_SQL, current_employment, tables
 from .hr import (EMPLOYMENT_COLUMNS, EMPLOYMENT_KEY, FOREIGN_KEYS, HEAD_SHARE_LIMIT, KEY_CANDIDATES,
                  STAFF_SHARE_LIMIT, UNIQUE_KEYS)
 
@@ -149,7 +149,7 @@ CHECK_KEY_MIGRATION_SQL = " UNION ALL ".join(
 def check_quota(spark: SparkSession, root: str) -> DataFrame:
     """People whose current total share is strictly above their quota."""
     t = tables(spark, root)
-    return quality.quota_violations(current_employment(t), t.departments, HEAD_SHARE_LIMIT, STAFF_SHARE_LIMIT)
+    return quality.quota_violations(current_employment(t, REPORT_COLUMNS), t.departments, HEAD_SHARE_LIMIT, STAFF_SHARE_LIMIT)
 
 
 QUOTA_LIMITS_SQL = f"""{CURRENT_SQL},
@@ -169,7 +169,7 @@ def integrity_violations(t) -> dict[str, DataFrame]:
         "primary_key": quality.key_violations(t.employment, EMPLOYMENT_KEY, "seq"),
         "unique": _unique(t),
         "foreign_key": _foreign(t),
-        "quota": quality.quota_violations(current_employment(t), t.departments, HEAD_SHARE_LIMIT,
+        "quota": quality.quota_violations(current_employment(t, REPORT_COLUMNS), t.departments, HEAD_SHARE_LIMIT,
                                           STAFF_SHARE_LIMIT),
     }
 
