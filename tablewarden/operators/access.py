@@ -29,13 +29,23 @@ class AccessDenied(PermissionError):
     """A principal asked for a table or column it holds no privilege on."""
 
 
+# Most departments one head's policy is turned into a literal filter for;
+# beyond it the policy stays a (size-checked) broadcast semi-join.
+HEADED_LITERAL_LIMIT = 512
+
+
 @dataclass(frozen=True)
 class Principal:
-    """A login resolved against the directory: its person key and roles."""
+    """A login resolved against the directory: its person key, roles and headed departments.
+
+    ``headed`` lists the (dept_name, dept_no) the person heads, or is None
+    when there are more than :data:`HEADED_LITERAL_LIMIT` of them.
+    """
 
     login: str
     fio: str | None
     roles: frozenset[str]
+    headed: tuple[tuple[str, int], ...] | None = ()
 
     @property
     def is_owner(self) -> bool:
@@ -50,12 +60,40 @@ class Principal:
         return ROLE_EMPLOYEE in self.roles
 
 
-def resolve_principal(auth_user: DataFrame, memberships: DataFrame, login: str) -> Principal:
-    """Look up a login's person and roles (both bounded: one row, a few roles)."""
-    me = auth_user.where(F.col("login_name") == F.lit(login)).select("fio").limit(2).collect()
-    fio = me[0]["fio"] if me else None
-    roles = memberships.where(F.col("login_name") == F.lit(login)).select("role").distinct().collect()
-    return Principal(login, fio, frozenset(r["role"] for r in roles))
+def resolve_principal(auth_user: DataFrame, memberships: DataFrame, login: str,
+                      departments: DataFrame | None = None) -> Principal:
+    """Look up a login's person, roles and headed departments in one small query.
+
+    All three are bounded: one directory row, a few roles, and the headed
+    departments fetched up to one past the literal limit.
+    """
+    me = auth_user.where(F.col("login_name") == F.lit(login)).select("fio")
+    parts = [me.select(F.lit("fio").alias("kind"), F.col("fio").alias("value"),
+                       F.lit(None).cast("int").alias("no")),
+             memberships.where(F.col("login_name") == F.lit(login)).select(
+                 F.lit("role").alias("kind"), F.col("role").alias("value"), F.lit(None).cast("int").alias("no"))
+             .distinct()]
+    if departments is not None:
+        parts.append(departments.join(me.select(F.col("fio").alias("head_fio")), "head_fio")
+                     .select(F.lit("dept").alias("kind"), F.col("dept_name").alias("value"),
+                             F.col("dept_no").alias("no")).distinct().limit(HEADED_LITERAL_LIMIT + 1))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    found = rows.collect()
+    fios = [r["value"] for r in found if r["kind"] == "fio"]
+    depts = tuple(sorted((r["value"], r["no"]) for r in found if r["kind"] == "dept"))
+    headed = None if departments is None or len(depts) > HEADED_LITERAL_LIMIT else depts
+    return Principal(login, fios[0] if fios else None,
+                     frozenset(r["value"] for r in found if r["kind"] == "role"), headed)
+
+
+def _headed_filter(p: Principal) -> Column:
+    """A literal predicate on (dept_name, dept_no) for the principal's headed departments."""
+    cond = F.lit(False)
+    for name, no in p.headed or ():
+        cond = cond | ((F.col("dept_name") == F.lit(name)) & (F.col("dept_no") == F.lit(no)))
+    return cond
 
 
 def _nothing(df: DataFrame) -> DataFrame:
@@ -95,9 +133,15 @@ def policy_dept_employee(departments: DataFrame, employment: DataFrame, p: Princ
 
 
 def policy_employment_head(employment: DataFrame, departments: DataFrame, p: Principal) -> DataFrame:
-    """Appointments in the departments the principal heads."""
+    """Appointments in the departments the principal heads.
+
+    With the headed departments resolved, the policy is a literal filter
+    that reaches the Parquet scan; otherwise a broadcast semi-join.
+    """
     if p.fio is None:
         return _nothing(employment)
+    if p.headed is not None:
+        return employment.where(_headed_filter(p))
     depts = sized_broadcast(headed_departments(departments, p).select(*DEPARTMENT_KEY).distinct())
     return semi_join(employment, depts, DEPARTMENT_KEY)
 
@@ -150,6 +194,8 @@ def visible_employment(employment: DataFrame, departments: DataFrame, p: Princip
         return policy_employment_head(employment, departments, p)
     if p.is_employee and not p.is_head:
         return policy_employment_self(employment, p)
+    if p.headed is not None:
+        return employment.where(_person_filter(p.fio) | _headed_filter(p))
     depts = sized_broadcast(headed_departments(departments, p).select(*DEPARTMENT_KEY).distinct())
     return _admit_any(employment, [_person_filter(p.fio)], [(depts, DEPARTMENT_KEY)])
 

@@ -64,7 +64,7 @@ def example_employee(t: Tables, cur: DataFrame | None = None) -> str:
 
 
 def principal(t: Tables, login: str) -> access.Principal:
-    return access.resolve_principal(t.auth_user, t.memberships, login)
+    return access.resolve_principal(t.auth_user, t.memberships, login, t.departments)
 
 
 # --- SQL building blocks -----------------------------------------------------
