@@ -88,12 +88,23 @@ def resolve_principal(auth_user: DataFrame, memberships: DataFrame, login: str,
                      frozenset(r["value"] for r in found if r["kind"] == "role"), headed)
 
 
+def _headed_numbers(p: Principal) -> Column:
+    """The headed department numbers alone: a key column of current appointments.
+
+    Added as a redundant conjunct, it lets the optimizer push the policy
+    below the aggregate that picks each key's current row and into the scan,
+    which the (dept_name, dept_no) pairs cannot, dept_name not being a key.
+    """
+    nos = sorted({no for _, no in p.headed or ()})
+    return F.col("dept_no").isin(*nos) if nos else F.lit(False)
+
+
 def _headed_filter(p: Principal) -> Column:
     """A literal predicate on (dept_name, dept_no) for the principal's headed departments."""
     cond = F.lit(False)
     for name, no in p.headed or ():
         cond = cond | ((F.col("dept_name") == F.lit(name)) & (F.col("dept_no") == F.lit(no)))
-    return cond
+    return _headed_numbers(p) & cond
 
 
 def _nothing(df: DataFrame) -> DataFrame:
@@ -195,7 +206,8 @@ def visible_employment(employment: DataFrame, departments: DataFrame, p: Princip
     if p.is_employee and not p.is_head:
         return policy_employment_self(employment, p)
     if p.headed is not None:
-        return employment.where(_person_filter(p.fio) | _headed_filter(p))
+        keys_only = _person_filter(p.fio) | _headed_numbers(p)
+        return employment.where(keys_only & (_person_filter(p.fio) | _headed_filter(p)))
     depts = sized_broadcast(headed_departments(departments, p).select(*DEPARTMENT_KEY).distinct())
     return _admit_any(employment, [_person_filter(p.fio)], [(depts, DEPARTMENT_KEY)])
 

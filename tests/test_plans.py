@@ -37,3 +37,11 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = plan_of(report_jobs.holding_counts(spark, sf_small))
     employment_scans = [ln for ln in plan.splitlines() if "ReadSchema" in ln and "descriptor" in ln]
     assert not employment_scans
+
+
+def test_head_policy_reaches_the_scan(spark, sf_small):
+    t = common.tables(spark, sf_small)
+    login = common.example_head(t)
+    plan = plan_of(access_jobs.headcount_by_position(spark, sf_small, login))
+    scans = [ln for ln in plan.splitlines() if "PushedFilters" in ln and "dept_no" in ln]
+    assert any("In(dept_no" in ln or "EqualTo(dept_no" in ln for ln in scans)
