@@ -211,3 +211,46 @@ def cascade_rename(people: DataFrame, logins: DataFrame, renames: DataFrame, blo
                 .select(*df.columns))
 
     return pairs, renamed(people), renamed(logins)
+
+
+# ---------------------------------------------------------------------------
+# Plain table changes
+# ---------------------------------------------------------------------------
+
+def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """``UPDATE df SET col = expr WHERE predicate`` as one projection.
+
+    A null predicate leaves the row unchanged.
+    """
+    hit = F.coalesce(predicate, F.lit(False))
+    return df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+                       for c in df.columns])
+
+
+def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """``DELETE FROM df WHERE predicate``; a null predicate keeps the row."""
+    return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def update_by_key(df: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Set ``columns`` from ``updates`` (one row per key) on the rows with that key."""
+    tagged = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
+    joined = df.join(tagged, list(key), "left")
+    return joined.select(*[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in df.columns])
+
+
+def delete_by_key(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``keys``."""
+    return anti_join(df, keys.select(*key).distinct(), list(key))
+
+
+def series(spark: SparkSession, start: int, stop: int, columns: Mapping[str, Column]) -> DataFrame:
+    """Rows for the integers ``start..stop`` inclusive (column ``i``) with derived columns."""
+    base = spark.range(start, stop + 1).withColumnRenamed("id", "i")
+    return base.select("i", *[expr.alias(name) for name, expr in columns.items()])
+
+
+def append(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``INSERT INTO table SELECT ...``: rows matched to the table's columns by name."""
+    return table.unionByName(rows.select(*table.columns))
