@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_root
 from ..functions.joins import anti_join, semi_join
 from ..functions.text import any_null
 
@@ -120,7 +121,7 @@ def merge_first_wins(current: DataFrame, batch: DataFrame, key: Sequence[str], o
 
 
 def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Sequence[str]],
-                         order_col: str, max_rounds: int = 64) -> DataFrame:
+                         order_col: str) -> DataFrame:
     """Batch rows that collide with no target row and no earlier accepted row on any key.
 
     Rows colliding with the target on some key are dropped first.  The
@@ -129,14 +130,17 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
     pending rows sharing a key with an accepted row are rejected, and the
     rest wait for the next round.  A row rejected on one key therefore never
     blocks a later row on another key.  Each round is a few aggregates and
-    joins; the lineage is cut by a checkpoint every few rounds.
+    joins; the lineage is cut by a checkpoint every few rounds.  Every round
+    accepts at least the earliest pending row, so the rounds always end.
     """
+    checkpoint_root(batch.sparkSession)
     pending = batch
     for k in keys:
         present = target.select(*k).where(~any_null(k)).distinct()
         pending = pending.join(present, list(k), "left_anti").select(*batch.columns)
     accepted = None
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         firsts = pending
         for i, k in enumerate(keys):
             mins = pending.where(~any_null(k)).groupBy(*k).agg(F.min(order_col).alias(f"_m{i}"))
@@ -154,11 +158,9 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
             rest = rest.join(taken, list(k), "left_anti").select(*batch.columns)
         rest = rest.checkpoint() if round_no % 4 == 3 else rest
         if rest.limit(1).count() == 0:
-            break
+            return accepted
         pending = rest
-    else:
-        raise BatchRejected("in-batch key conflicts did not settle")
-    return accepted
+        round_no += 1
 
 
 # ---------------------------------------------------------------------------
