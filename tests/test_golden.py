@@ -289,3 +289,39 @@ def test_retag_needs_descriptor_privilege(spark, base):
     for r in rows:
         assert r["new_descriptor"].startswith("Updated_")
         assert 0 <= int(r["new_descriptor"][len("Updated_"):]) <= 1_000_000
+
+
+def _delete(rid, actor, target):
+    return (rid, ts(3, rid % 20), actor, "delete", target, None, None)
+
+
+def test_combined_change_batch_in_request_order(spark, tmp_path):
+    t = base_tables()
+    t["grants"].append((200, "grant", "alice", "employment", "delete", None))
+    denis = ("Denis", 1, ENG)
+    t["write_requests"] = [
+        _update(1, "alice", denis, ["descriptor"], (None, None, None, None, None, "Mobile")),
+        _delete(2, "alice", denis),
+        _update(3, "alice", denis, ["descriptor"], (None, None, None, None, None, "Late")),
+        _insert(4, "hr_admin", "Denis", "0.50", position="Lead"),
+        _insert(5, "hr_admin", "Denis", "1.00", dept=("Отдел 2", 2), position="Lead"),
+        _insert(6, "hr_admin", "Denis", "0.10", position="Другое"),
+        _delete(7, "bob", ("Cristian", 1, ENG)),
+        _insert(8, "alice", "Cristian", "0.10", dept=("Отдел 2", 2)),
+    ]
+    t["write_requests"].append(t["write_requests"][0])
+    root = write_tables(spark, t)
+    out_dir = str(tmp_path / "batch")
+    got = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
+    assert got == {1: "applied", 2: "applied", 3: "not_visible", 4: "applied", 5: "applied",
+                   6: "quota_exceeded", 7: "not_granted", 8: "not_granted"}
+    published = spark.read.parquet(os.path.join(out_dir, "_PUBLISHED")).first()["attempt"]
+    table = spark.read.parquet(os.path.join(published, "employment"))
+    assert keys(table.where("fio = 'Denis'"), "dept_no", "position", "share") == [(1, "Lead", D("0.50")),
+                                                                                  (2, "Lead", D("1.00"))]
+    assert table.count() == 6
+    log = {r["id"]: r["change"] for r in spark.read.parquet(os.path.join(published, "audit_log")).collect()}
+    assert sorted(log) == [1, 2, 4, 5]
+    assert log[1] == "(Denis,1,Инженер) descriptor: 'Frontend' -> 'Mobile'"
+    again = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
+    assert again == got
