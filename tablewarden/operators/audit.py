@@ -98,19 +98,30 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         raise
 
 
+# Most distinct days of one append for which the stored side is pruned to
+# exactly those partitions; beyond it the anti-join reads every partition.
+PRUNE_DAYS_LIMIT = 4000
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, id_col: str, date_col: str,
                schema: str | None = None) -> None:
     """Append rows whose id is not stored yet, partitioned by ``date_col``.
 
     Rows are first de-duplicated on the id.  Ids already stored are removed
-    by an anti-join on (date, id): a row's date is a function of the row,
-    so only the partitions of the incoming dates can match, and stored
-    files are never rewritten.  Re-running with the same or a larger input
-    therefore adds only ids not stored yet.
+    by an anti-join on (date, id): a row's date is a function of the row, so
+    only the partitions of the incoming days can match.  Those days (a
+    number bounded by the calendar, fetched up to a limit) become a literal
+    partition filter on the stored side, so an append reads only the
+    partitions it could collide with.  Stored files are never rewritten, and
+    re-running with the same or a larger input adds only ids not stored yet.
     """
     fresh = rows.dropDuplicates([id_col])
     stored = read_if_exists(spark, path, schema)
     if stored is not None:
+        days = [r[0] for r in fresh.select(date_col).distinct().limit(PRUNE_DAYS_LIMIT + 1).collect()]
+        if len(days) <= PRUNE_DAYS_LIMIT:
+            stored = stored.where(F.col(date_col).isin(*[d for d in days if d is not None])
+                                  | (F.col(date_col).isNull() if None in days else F.lit(False)))
         fresh = fresh.join(stored.select(date_col, id_col), [date_col, id_col], "left_anti")
     fresh.select(*rows.columns).write.mode("append").partitionBy(date_col).parquet(path)
 
