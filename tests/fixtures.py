@@ -1,8 +1,8 @@
 """Small hand-built copies of the governed tables, written as Parquet.
 
-The people, departments and grants are the worked example of the library's
-documentation: two department heads (alice, bob), an employee working in two
-departments (cristian) and one in a single department (denis).
+The people, logins, departments and grants are made up for the tests: two
+department heads (alice, bob), an employee working in two departments
+(cristian) and one in a single department (denis).
 """
 
 from __future__ import annotations
