@@ -336,12 +336,16 @@ def privilege_tuples(grants: DataFrame) -> DataFrame:
 
 
 def login_grantees(auth_user: DataFrame, memberships: DataFrame) -> DataFrame:
-    """(login_name, grantee): everyone is PUBLIC, themself, and each of their roles."""
+    """(login_name, grantee): everyone is PUBLIC, themself, and each of their roles.
+
+    The owner holds every privilege by ownership and is left out.
+    """
     logins = (auth_user.select("login_name").unionByName(memberships.select("login_name"))
-              .where(F.col("login_name").isNotNull()).distinct())
+              .where(F.col("login_name").isNotNull() & (F.col("login_name") != F.lit(OWNER))).distinct())
     implied = logins.select("login_name", F.explode(F.array(F.lit(PUBLIC), F.col("login_name")))
                             .alias("grantee"))
-    roles = memberships.select("login_name", F.col("role").alias("grantee"))
+    roles = (memberships.where(F.col("login_name") != F.lit(OWNER))
+             .select("login_name", F.col("role").alias("grantee")))
     return implied.unionByName(roles).distinct()
 
 

@@ -289,10 +289,11 @@ kept AS (
   SELECT grantee, object, action, column_name FROM (
     SELECT *, row_number() OVER (PARTITION BY grantee, object, action, column_name ORDER BY seq DESC) rn
     FROM expanded) x WHERE rn = 1 AND effect = 'grant'),
-logins AS (SELECT login_name FROM auth_user UNION SELECT login_name FROM memberships),
+logins AS (SELECT login_name FROM (SELECT login_name FROM auth_user UNION SELECT login_name FROM memberships) x
+           WHERE login_name <> 'hr_admin'),
 lg AS (SELECT login_name, 'PUBLIC' AS grantee FROM logins
        UNION SELECT login_name, login_name FROM logins
-       UNION SELECT login_name, role FROM memberships),
+       UNION SELECT login_name, role FROM memberships WHERE login_name <> 'hr_admin'),
 privs AS (SELECT DISTINCT lg.login_name, k.object, k.action, k.column_name
           FROM lg JOIN kept k ON k.grantee = lg.grantee)"""
 EFFECTIVE_PRIVILEGES_SQL = f"WITH {_TUPLES_SQL} SELECT * FROM privs"
