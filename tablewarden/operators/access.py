@@ -272,32 +272,34 @@ def head_departments_by_login(departments: DataFrame, auth_user: DataFrame,
     heads = (memberships.where(F.col("role") == ROLE_HEAD).select("login_name").distinct()
              .join(auth_user, "login_name"))
     return (departments.select(*DEPARTMENT_KEY, F.col("head_fio").alias("fio"))
-            .join(heads, "fio").select("login_name", *DEPARTMENT_KEY))
+            .join(heads, "fio").select("login_name", *DEPARTMENT_KEY).distinct())
 
 
 def visibility_matrix(employment: DataFrame, departments: DataFrame, auth_user: DataFrame,
                       memberships: DataFrame) -> DataFrame:
     """(login_name, fio, dept_no, position) for every login and visible appointment.
 
-    Head rows come from an equi-join of appointments with the (small,
-    broadcast) head-department map.  Self rows come from a shuffle join of
-    appointments with the employee logins on the person key.  A self row
-    that the same login also sees as head (the login heads the department of
-    its own appointment) is left out of the self side, so the two sides are
-    disjoint and no distinct is needed.
+    One pass over the appointments: a broadcast left join to the head of
+    each department (the head-department map is bounded by the departments
+    table; a department has one head and a person at most one login), and a
+    shuffle left join on the person key to the employee login of the
+    appointment's own person.  Each row then yields its head login and its
+    own employee login, de-duplicated (a login that heads the department of
+    its own appointment sees the row once); logins are gathered into small
+    per-department and per-person sets first, so repeated department rows
+    or a person with two logins never repeat an output row.
     """
     key = EMPLOYMENT_KEY
-    head_depts = sized_broadcast(head_departments_by_login(departments, auth_user, memberships))
-    head_rows = employment.join(head_depts, DEPARTMENT_KEY).select("login_name", *key)
-
-    roles = login_roles(memberships).where("is_employee")
-    employee_logins = auth_user.join(roles, "login_name").select("login_name", "fio", "is_head")
-    dept_heads = sized_broadcast(departments.select(*DEPARTMENT_KEY, "head_fio"))
-    self_rows = (employment.join(dept_heads, DEPARTMENT_KEY, "left")
-                 .join(employee_logins, "fio")
-                 .where(~(F.col("is_head") & F.coalesce(F.col("head_fio") == F.col("fio"), F.lit(False))))
-                 .select("login_name", *key))
-    return head_rows.unionByName(self_rows)
+    head_depts = sized_broadcast(head_departments_by_login(departments, auth_user, memberships)
+                                 .groupBy(*DEPARTMENT_KEY).agg(F.collect_set("login_name").alias("_heads")))
+    roles = login_roles(memberships).where("is_employee").select("login_name")
+    employee_logins = (auth_user.join(roles, "login_name").groupBy("fio")
+                       .agg(F.collect_set("login_name").alias("_selves")))
+    rows = (employment.select(*key, *DEPARTMENT_KEY).join(head_depts, DEPARTMENT_KEY, "left")
+            .join(employee_logins, "fio", "left"))
+    empty = F.array().cast("array<string>")
+    logins = F.array_distinct(F.concat(F.coalesce(F.col("_heads"), empty), F.coalesce(F.col("_selves"), empty)))
+    return rows.select(F.explode(logins).alias("login_name"), *key)
 
 
 # ---------------------------------------------------------------------------

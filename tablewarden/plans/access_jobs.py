@@ -162,7 +162,7 @@ VIEW_DEPARTMENTS_HEAD_SQL = POLICY_DEPT_HEAD_SQL
 def visibility_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every login's visible appointment keys, evaluated for all logins at once."""
     t = tables(spark, root)
-    return access.visibility_matrix(current_employment(t, REPORT_COLUMNS), t.departments, t.auth_user, t.memberships)
+    return access.visibility_matrix(current_employment(t, ["dept_name"]), t.departments, t.auth_user, t.memberships)
 
 
 VISIBILITY_MATRIX_SQL = f"""WITH {CURRENT_SQL},
