@@ -36,29 +36,30 @@ def current_employment(t: Tables, columns: list[str] | None = None) -> DataFrame
 
 
 def example_head(t: Tables, cur: DataFrame | None = None) -> str:
-    """The head login whose departments hold the most current appointments.
+    """The head login whose departments hold the most appointment rows.
 
-    Ties go to the smaller login name.  One small aggregate whose single
-    top row is brought to the driver.
+    Rows of the raw snapshot are counted per department (a two-column
+    partial aggregate, no dedup), ties going to the smaller login name; the
+    single top row is brought to the driver.
     """
-    cur = current_employment(t, REPORT_COLUMNS) if cur is None else cur
     heads = (t.memberships.where(F.col("role") == ROLE_HEAD).select("login_name").distinct()
              .join(t.auth_user, "login_name"))
     depts = (t.departments.join(heads.withColumnRenamed("fio", "head_fio"), "head_fio")
-             .select("login_name", "dept_name", "dept_no"))
-    load = (depts.join(cur.select("dept_name", "dept_no", "seq"), ["dept_name", "dept_no"], "left")
-            .groupBy("login_name").agg(F.count("seq").alias("n")))
+             .select("login_name", "dept_name", "dept_no").distinct())
+    rows = t.employment.groupBy("dept_name", "dept_no").agg(F.count(F.lit(1)).alias("k"))
+    load = (depts.join(rows, ["dept_name", "dept_no"], "left")
+            .groupBy("login_name").agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n")))
     row = load.orderBy(F.col("n").desc(), F.col("login_name")).first()
     return row["login_name"] if row else ""
 
 
 def example_employee(t: Tables, cur: DataFrame | None = None) -> str:
-    """The employee-only login with the most current appointments (ties: smaller name)."""
-    cur = current_employment(t, REPORT_COLUMNS) if cur is None else cur
+    """The employee-only login with the most appointment rows (ties: smaller name)."""
     roles = access.login_roles(t.memberships).where(F.col("is_employee") & ~F.col("is_head"))
     people = roles.join(t.auth_user, "login_name").select("login_name", "fio")
-    load = (people.join(cur.select("fio", "seq"), "fio", "left")
-            .groupBy("login_name").agg(F.count("seq").alias("n")))
+    rows = t.employment.groupBy("fio").agg(F.count(F.lit(1)).alias("k"))
+    load = (people.join(rows, "fio", "left")
+            .groupBy("login_name").agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n")))
     row = load.orderBy(F.col("n").desc(), F.col("login_name")).first()
     return row["login_name"] if row else ""
 
@@ -83,8 +84,8 @@ head_logins AS (
   WHERE m.role = '{ROLE_HEAD}'),
 head_load AS (
   SELECT h.login_name, count(c.seq) AS n FROM head_logins h
-  JOIN departments d ON d.head_fio = h.fio
-  LEFT JOIN cur c ON c.dept_name = d.dept_name AND c.dept_no = d.dept_no
+  JOIN (SELECT DISTINCT dept_name, dept_no, head_fio FROM departments) d ON d.head_fio = h.fio
+  LEFT JOIN employment c ON c.dept_name = d.dept_name AND c.dept_no = d.dept_no
   GROUP BY h.login_name),
 p AS (SELECT login_name FROM head_load ORDER BY n DESC, login_name LIMIT 1)"""
 
@@ -94,7 +95,7 @@ emp_logins AS (
     SELECT login_name FROM memberships GROUP BY login_name
     HAVING bool_or(role = '{ROLE_EMPLOYEE}') AND NOT bool_or(role = '{ROLE_HEAD}')) r USING (login_name)),
 emp_load AS (
-  SELECT e.login_name, count(c.seq) AS n FROM emp_logins e LEFT JOIN cur c ON c.fio = e.fio
+  SELECT e.login_name, count(c.seq) AS n FROM emp_logins e LEFT JOIN employment c ON c.fio = e.fio
   GROUP BY e.login_name),
 p AS (SELECT login_name FROM emp_load ORDER BY n DESC, login_name LIMIT 1)"""
 
