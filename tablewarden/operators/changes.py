@@ -22,10 +22,6 @@ from ..functions.text import any_null
 COMMIT_MARKER = "_BATCH_COMMITTED"
 
 
-class BatchRejected(RuntimeError):
-    """A batch failed a check and changed nothing."""
-
-
 # ---------------------------------------------------------------------------
 # Versioned, all-or-nothing writes
 # ---------------------------------------------------------------------------
