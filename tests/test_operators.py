@@ -32,3 +32,44 @@ def test_series_and_caller_rights(spark):
     assert out.count() == 0
     out = reports.as_caller(reports.full_coverage_without, {"departments": depts, "employment": emp}, target="y")
     assert [r["dept_name"] for r in out.collect()] == ["H"]
+
+
+def test_typed_upload_casts(spark):
+    from decimal import Decimal as D
+
+    # Upload lines made up for the test, as users might type them.
+    lines = [
+        (1, "A", "H", "03", "0,5", "p", None, "f"),
+        (2, "A", "H", "3.0", "0.5", "p", None, "f"),
+        (3, "A", "H", " 2 ", " 0.25", "p", None, "f"),
+        (4, "A", "H", "2", "1.005", "p", None, "f"),
+        (5, "A", "H", "2", "0.125", "p", None, "f"),
+        (6, "A", "H", "2", "-0.25", "p", None, "f"),
+        (7, "A", "H", "2", "abc", "p", None, "f"),
+        (8, "A", "H", "x", "1", "p", None, "f"),
+        (9, "A", "H", "", "1", "p", None, "f"),
+        (10, "A", None, "2", "1", "p", None, "f"),
+        (11, "A", "H", "2", "10000", "p", None, "f"),
+        (12, "A", "H", "+2", "1", "p", "d", "f"),
+        (13, "A", "H", None, "1", "p", None, "f"),
+        (14, "A", "H", "2", "2", "p", None, "f"),
+        (15, "A", "H", "2", ".5", "p", None, "f"),
+    ]
+    from tablewarden.sources.catalog import SCHEMAS
+
+    feed = spark.createDataFrame(lines, SCHEMAS["appointment_feed"])
+    got = {r["row_no"]: (r["dept_no"], r["share"], r["status"])
+           for r in changes.typed_appointments(feed).collect()}
+    assert got[1] == (3, None, "bad_number")
+    assert got[2] == (None, D("0.50"), "bad_number")
+    assert got[3] == (2, D("0.25"), "loaded")
+    assert got[4] == (2, D("1.01"), "share_range")
+    assert got[5] == (2, D("0.13"), "loaded")
+    assert got[6] == (2, D("-0.25"), "share_range")
+    assert got[7][2] == "bad_number" and got[8][2] == "bad_number" and got[9][2] == "bad_number"
+    assert got[10][2] == "missing"
+    assert got[11] == (2, None, "bad_number")
+    assert got[12] == (2, D("1.00"), "loaded")
+    assert got[13] == (None, D("1.00"), "missing")
+    assert got[14] == (2, D("2.00"), "share_range")
+    assert got[15] == (2, D("0.50"), "loaded")
