@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.text import as_text, blank_if_null, differs
+from ..functions.time import utc_date
 
 
 def image_text(image: str, field: str) -> Column:
@@ -79,7 +80,7 @@ def activity_by_actor(changes: DataFrame) -> DataFrame:
     def n(op: str) -> Column:
         return F.sum((F.col("op") == op).cast("long"))
 
-    daily = (changes.groupBy("actor", F.to_date("ts").alias("change_date"))
+    daily = (changes.groupBy("actor", utc_date("ts").alias("change_date"))
              .agg(n("insert").alias("inserts"), n("update").alias("updates"), n("delete").alias("deletes")))
     return daily.withColumn("total", F.col("inserts") + F.col("updates") + F.col("deletes"))
 

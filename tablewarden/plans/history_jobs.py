@@ -19,6 +19,7 @@ from ..operators import audit
 from ..sources.catalog import ROW_COLUMNS
 from .common import CURRENT_SQL, current_employment, tables
 from .hr import EMPLOYMENT_KEY
+from ..functions.time import utc_date
 
 AUDIT_FIELDS = sorted(ROW_COLUMNS)
 AUDIT_SCHEMA = "id BIGINT, username STRING, action STRING, change STRING, changed_on TIMESTAMP, log_date DATE"
@@ -34,7 +35,7 @@ ARCHIVE_COLUMNS = ["change_id", "ts", "actor", "op", "before", "after", "change_
 def audit_log_rows(changes: DataFrame) -> DataFrame:
     """Audit rows for distinct changes, with the UTC day they are filed under."""
     rows = audit.audit_rows(audit.distinct_changes(changes), AUDIT_FIELDS, EMPLOYMENT_KEY)
-    return rows.withColumn("log_date", F.to_date("changed_on"))
+    return rows.withColumn("log_date", utc_date("changed_on"))
 
 
 def append_audit_log(spark: SparkSession, changes: DataFrame, log_path: str) -> None:
@@ -99,7 +100,7 @@ FROM ch GROUP BY actor, CAST(ts AS DATE)"""
 # --- archive -----------------------------------------------------------------
 
 def archive_rows(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("change_date", F.to_date("ts")).select(*ARCHIVE_COLUMNS)
+    return changes.withColumn("change_date", utc_date("ts")).select(*ARCHIVE_COLUMNS)
 
 
 def archive_changes(spark: SparkSession, changes: DataFrame, archive_path: str) -> None:

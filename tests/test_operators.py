@@ -73,3 +73,17 @@ def test_typed_upload_casts(spark):
     assert got[13] == (None, D("1.00"), "missing")
     assert got[14] == (2, D("2.00"), "share_range")
     assert got[15] == (2, D("0.50"), "loaded")
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tablewarden.functions.time import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "ts TIMESTAMP")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert str(df.select(utc_date("ts")).first()[0]) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
