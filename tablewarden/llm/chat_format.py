@@ -101,7 +101,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """``conv_id, turns, loss_text``: the turns parsed back, and all text under the loss mask, without escapes."""
+    """``conv_id, turns, loss_text, formatted_chars`` of formatted conversations.
+
+    ``turns`` are parsed back; ``loss_text`` is all text under the loss mask,
+    without escapes.
+    """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             masked = []
@@ -110,6 +114,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
                 bodies = (parse(opening + text[s["start"]:s["end"]] + closing) for s in spans)
                 masked.append("".join(turn[0][1] for turn in bodies))
             turns = [[{"role": r, "text": t} for r, t in parse(text)] for text in frame["formatted"]]
-            yield pd.DataFrame({"conv_id": frame["conv_id"], "turns": turns, "loss_text": masked})
+            yield pd.DataFrame({"conv_id": frame["conv_id"], "turns": turns, "loss_text": masked,
+                                "formatted_chars": frame["formatted"].str.len()})
 
-    return formatted.mapInPandas(read, "conv_id long, turns array<struct<role: string, text: string>>, loss_text string")
+    return formatted.mapInPandas(read, "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")

@@ -9,15 +9,20 @@ from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.decontaminate import find_leaks
 from tablewarden.llm.near_dedup import near_duplicates
 from tablewarden.llm.packing import pack, token_pieces
+from tablewarden.llm.quality_rules import judge_quality
 from tablewarden.llm.storage import new_folder
 from tablewarden.llm.substring_dedup import remove_repeats
 from tablewarden.llm.token_counts import count_tokens
 from tablewarden.llm.token_files import read_token_files, write_token_files
+from tablewarden.llm.toxicity import DECISION, score_toxicity
+from tablewarden.llm.url_filter import judge_urls
 
 #: Closes every document in token files and packed sequences.
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 CONTEXT_TOKENS = 512
+#: Beginnings of addresses that are allowed or blocked whatever the models say.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def documents_of(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +64,24 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item found."""
     items = spark.read.parquet(f"{root}/benchmark.parquet")
     return find_leaks(documents_of(spark, root), items).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the character models."""
+    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept."""
+    documents = documents_of(spark, root).select("doc_id", "source", "text")
+    return judge_quality(documents, with_text=False).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_common_words")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; the rest is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    scores = score_toxicity(documents_of(spark, root), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"),
+                         "toxic_for_language")
