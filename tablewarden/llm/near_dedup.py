@@ -189,7 +189,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85, shingle_words
         F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
             F.col("cluster").alias("owner"), F.least(block, other).alias("x"), F.greatest(block, other).alias("y"))))
     placed = clusters.join(sizes, "cluster").select(F.col("node").alias("doc_id"), "cluster", meeting.alias("cells"))
-    links = (texts.join(placed, "doc_id")
+    # The placed documents grow with the input, so the texts are joined by a shuffle at every size.
+    links = (texts.join(placed.hint("merge"), "doc_id")
              .mapInArrow(_with_sets(shingle_words), "doc_id long, cluster long, cells array<struct<owner: long, x: long, y: long>>, shingles binary")
              .select("doc_id", "cluster", "shingles", F.explode("cells").alias("cell"))
              .select("doc_id", "cluster", "shingles", "cell.*")
