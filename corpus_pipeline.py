@@ -52,8 +52,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed into sequences."""
-    return pack(token_pieces(docs, default_tokenizer(), END_ID, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """Token ids of every document (16-bit, as the vocabulary is small), packed into sequences."""
+    return pack(token_pieces(docs, default_tokenizer(), END_ID, SEQUENCE_TOKENS, "<u2"), SEQUENCE_TOKENS)
 
 
 STAGES = [

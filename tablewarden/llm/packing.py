@@ -25,11 +25,13 @@ from tablewarden.llm.storage import stored
 GROUP_PIECES = 40_000
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, id_type: str = "<u4") -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id, piece, start, length, ids``.
 
     Every text is encoded whole and followed by ``end_id``; null texts are
-    empty.  ``ids`` are little-endian unsigned 32-bit integers.
+    empty.  ``ids`` are little-endian unsigned integers of 32 bits, or of 16
+    (``id_type`` ``<u2``) where the vocabulary allows.  Repeated rows are cut
+    each; an empty table gives an empty result; other columns are not read.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
@@ -38,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
             for part in slices(texts):
                 rows: list[tuple] = []
                 for doc_id, ids in zip(doc_ids[part], encoder.encode(texts[part])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    ids = np.append(ids, np.uint32(end_id)).astype(id_type)
                     bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 names = ["doc_id", "piece", "start", "length", "ids"]
