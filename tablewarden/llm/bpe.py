@@ -24,7 +24,7 @@ _SENTINEL = 0xD800  # a code unit that no text can hold
 #: Entries of the table that is tried first; the rest are found by binary search.
 FAST_SLOTS = 1 << 20
 #: A worker forgets its pre-tokens beyond so many, which bounds memory.
-MAX_KNOWN = 4_000_000
+MAX_KNOWN = 1_500_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
