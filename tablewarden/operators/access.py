@@ -373,13 +373,18 @@ def principal_privileges(grants: DataFrame, memberships: DataFrame, login: str)
             .select(F.lit(login).alias("login_name"), "object", "action", "column_name").distinct())
 
 
-def readable_columns(grants: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
-    """(table_name, column_name) a login may read: schema usage plus select."""
+def readable_columns(grants: DataFrame, auth_user: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
+    """(table_name, column_name) a login may read: schema usage plus select.
+
+    A login that neither ``auth_user`` nor ``memberships`` knows reads
+    nothing, not even what everyone may read.
+    """
     spark = grants.sparkSession
     if login == OWNER:
         rows = [(t, c) for t, cols in TABLE_COLUMNS.items() for c in cols]
         return spark.createDataFrame(rows, "table_name STRING, column_name STRING")
-    privs = principal_privileges(grants, memberships, login)
+    known = auth_user.select("login_name").unionByName(memberships.select("login_name")).where(F.col("login_name") == login)
+    privs = principal_privileges(grants, memberships, login).join(known.distinct(), "login_name", "left_semi")
     usage = privs.where((F.col("object") == SCHEMA_OBJECT) & (F.col("action") == "usage")).select("login_name")
     return (privs.where((F.col("action") == "select") & F.col("object").isin(*TABLE_COLUMNS))
             .join(usage.distinct(), "login_name", "left_semi")

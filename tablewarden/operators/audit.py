@@ -94,7 +94,8 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        # A folder without any table file is what an interrupted first write leaves.
+        if any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +40,6 @@ def write_version(spark: SparkSession, version_dir: str, tables: Mapping[str, Da
     return version_dir
 
 
-def is_committed(spark: SparkSession, version_dir: str) -> bool:
-    try:
-        return spark.read.json(os.path.join(version_dir, COMMIT_MARKER)).count() == 1
-    except Exception:
-        return False
-
-
 # ---------------------------------------------------------------------------
 # Typed load of text uploads
 # ---------------------------------------------------------------------------
@@ -69,7 +63,9 @@ def parse_decimal(col: Column, scale: int = 2, limit: int = 10000) -> Column:
     Magnitudes of ``limit`` or more (after rounding) fail, as does any other
     text; failures are null.
     """
-    wide = _strip(col).try_cast("decimal(38,28)")
+    # The digit after the last kept one decides the rounding; later digits are
+    # cut from the text, as a cast would round by them first.
+    wide = F.regexp_replace(_strip(col), rf"(\.[0-9]{{{scale + 1}}})[0-9]*$", "$1").try_cast(f"decimal(38,{scale + 1})")
     rounded = F.round(wide, scale)
     ok = col.rlike(_DEC_TEXT) & (F.abs(rounded) < F.lit(limit))
     return F.when(ok, rounded.cast(f"decimal(6,{scale})"))
@@ -116,6 +112,31 @@ def merge_first_wins(current: DataFrame, batch: DataFrame, key: Sequence[str], o
     return inserted, skipped
 
 
+# Pending rows of a multi-key insert that one task settles.
+CHAIN_ROWS = 100_000
+
+
+def _first_wins_in_order(pending: DataFrame, keys: Sequence[Sequence[str]], order_col: str) -> DataFrame:
+    """Rows that share no key with an earlier accepted row, decided one after the other."""
+    keys = [list(k) for k in keys]
+
+    def walk(batches):
+        taken = [set() for _ in keys]
+        for batch in batches:
+            columns = {c: batch.column(c).to_pylist() for k in keys for c in k}
+            kept = []
+            for i in range(batch.num_rows):
+                values = [tuple(columns[c][i] for c in k) for k in keys]
+                known = [v for v in zip(taken, values) if None not in v[1]]
+                kept.append(not any(v in seen for seen, v in known))
+                if kept[-1]:
+                    for seen, v in known:
+                        seen.add(v)
+            yield batch.filter(pa.array(kept, type=pa.bool_()))
+
+    return pending.coalesce(1).sortWithinPartitions(order_col).mapInArrow(walk, pending.schema)
+
+
 def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Sequence[str]],
                          order_col: str) -> DataFrame:
     """Batch rows that collide with no target row and no earlier accepted row on any key.
@@ -126,17 +147,21 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
     pending rows sharing a key with an accepted row are rejected, and the
     rest wait for the next round.  A row rejected on one key therefore never
     blocks a later row on another key.  Each round is a few aggregates and
-    joins; the lineage is cut by a checkpoint every few rounds.  Every round
-    accepts at least the earliest pending row, so the rounds always end.
+    joins and ends in a checkpoint.  Every round accepts at least the earliest
+    pending row; once no more than ``CHAIN_ROWS`` wait, as in a long chain of
+    conflicts, one task walks through them in order.
     """
     checkpoint_root(batch.sparkSession)
     pending = batch
     for k in keys:
         present = target.select(*k).where(~any_null(k)).distinct()
         pending = pending.join(present, list(k), "left_anti").select(*batch.columns)
+    pending = pending.checkpoint()
     accepted = None
-    round_no = 0
     while True:
+        if pending.count() <= CHAIN_ROWS:
+            last = _first_wins_in_order(pending, keys, order_col)
+            return last if accepted is None else accepted.unionByName(last)
         firsts = pending
         for i, k in enumerate(keys):
             mins = pending.where(~any_null(k)).groupBy(*k).agg(F.min(order_col).alias(f"_m{i}"))
@@ -144,19 +169,13 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
         first_all = F.lit(True)
         for i in range(len(keys)):
             first_all = first_all & F.coalesce(F.col(f"_m{i}") == F.col(order_col), F.lit(True))
-        now = firsts.where(first_all).select(*batch.columns)
-        if round_no % 4 == 3:
-            now = now.checkpoint()
+        now = firsts.where(first_all).select(*batch.columns).checkpoint()
         accepted = now if accepted is None else accepted.unionByName(now)
         rest = anti_join(pending, now.select(order_col), [order_col])
         for k in keys:
             taken = now.select(*k).where(~any_null(k)).distinct()
             rest = rest.join(taken, list(k), "left_anti").select(*batch.columns)
-        rest = rest.checkpoint() if round_no % 4 == 3 else rest
-        if rest.limit(1).count() == 0:
-            return accepted
-        pending = rest
-        round_no += 1
+        pending = rest.checkpoint()
 
 
 # ---------------------------------------------------------------------------

@@ -303,7 +303,7 @@ def column_read_filter(spark: SparkSession, root: str, login: str | None = None)
     """Columns an employee-only principal (by default) may read."""
     t = tables(spark, root)
     login = login or example_employee(t)
-    return access.readable_columns(t.grants, t.memberships, login)
+    return access.readable_columns(t.grants, t.auth_user, t.memberships, login)
 
 
 COLUMN_READ_FILTER_SQL = f"""WITH {EXAMPLE_EMPLOYEE_SQL}, {_TUPLES_SQL}
@@ -413,7 +413,7 @@ def entitlement_extract(spark: SparkSession, root: str, login: str | None = None
     p = principal(t, login)
     cur = current_employment(t).select(*ROW_COLUMNS)
     readable: dict[str, list[str]] = {}
-    for row in access.readable_columns(t.grants, t.memberships, login).collect():
+    for row in access.readable_columns(t.grants, t.auth_user, t.memberships, login).collect():
         readable.setdefault(row["table_name"], []).append(row["column_name"])
     rows_by_table = {
         "employees": access.visible_employees(t.employees, cur, t.departments, p),

@@ -54,4 +54,4 @@ KEY_CANDIDATES = [
 ]
 
 # Positions cycled by the bulk staff generator, in the order i mod 3 = 0, 1, 2.
-BULK_POSITIONS = ("Инженер", "QA-аналитик", "Аналитик")
+BULK_POSITIONS = ("Surveyor", "Technician", "Planner")

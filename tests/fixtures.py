@@ -1,8 +1,8 @@
-"""Small hand-built copies of the governed tables, written as Parquet.
+"""Small hand-built governed tables, written as Parquet.
 
-The people, logins, departments and grants are made up for the tests: two
-department heads (alice, bob), an employee working in two departments
-(cristian) and one in a single department (denis).
+All people, places and amounts are made up for the tests.  Two shipyards each
+have a head (Ines Brandt, Tor Lund); Mei Sato works in both, Ola Berg holds
+two posts in one, and Raj Iyer one post.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from decimal import Decimal as D
 
 from tablewarden.sources.catalog import SCHEMAS
 
-DEPT1, DEPT2 = "Отдел 1", "Отдел 2"
-ENG, HEAD, QA, BA, AN = "Инженер", "Начальник отдела", "QA-аналитик", "Бизнес-аналитик", "Аналитик"
+KIEL, OSLO = ("Kiel Yard", 3), ("Oslo Yard", 5)
+FOREMAN, WELDER, RIGGER, PAINTER = "Foreman", "Welder", "Rigger", "Painter"
+CLERK, PORTER = "Clerk", "Porter"
 
 BASE_GRANTS = [
     (10, "grant", "role_head", "hr", "usage", None),
@@ -32,20 +33,21 @@ BASE_GRANTS = [
 ]
 
 
-def base_tables(holding: str = "Отдел") -> dict[str, list]:
-    d1, d2 = f"{holding} 1", f"{holding} 2"
+def base_tables() -> dict[str, list]:
+    posts = [("Ines Brandt", KIEL, "0.80", FOREMAN, "Night shift"), ("Tor Lund", OSLO, "0.90", FOREMAN, "Dry dock"),
+             ("Mei Sato", KIEL, "0.30", WELDER, "Hull"), ("Mei Sato", OSLO, "0.75", RIGGER, "Masts"),
+             ("Raj Iyer", OSLO, "1.00", RIGGER, "Cranes"),
+             ("Ola Berg", KIEL, "0.50", WELDER, "Pipes"), ("Ola Berg", KIEL, "0.25", PAINTER, "Deck")]
     return {
-        "employees": [("Alice",), ("Bob",), ("Cristian",), ("Denis",)],
-        "departments": [(d1, 1, "Alice", D("5.00"), D("1000000.00"), D("4.00")),
-                        (d2, 2, "Bob", D("7.00"), D("2500000.00"), D("6.00"))],
-        "employment": [(1, "Cristian", d1, 1, D("0.60"), ENG, "Backend"),
-                       (2, "Cristian", d2, 2, D("0.40"), QA, "Автотесты"),
-                       (3, "Alice", d1, 1, D("1.00"), HEAD, "Руководство"),
-                       (4, "Bob", d2, 2, D("1.00"), HEAD, "Руководство"),
-                       (5, "Denis", d1, 1, D("1.00"), ENG, "Frontend")],
-        "auth_user": [("alice", "Alice"), ("bob", "Bob"), ("cristian", "Cristian"), ("denis", "Denis")],
-        "memberships": [("alice", "role_head"), ("bob", "role_head"), ("cristian", "role_employee"),
-                        ("denis", "role_employee")],
+        "employees": [(fio,) for fio in dict.fromkeys(p[0] for p in posts)],
+        "departments": [(*KIEL, "Ines Brandt", D("9.00"), D("410000.00"), D("2.50")),
+                        (*OSLO, "Tor Lund", D("6.00"), D("385000.00"), D("3.00"))],
+        "employment": [(n, fio, *yard, D(share), position, note)
+                       for n, (fio, yard, share, position, note) in enumerate(posts, 1)],
+        "auth_user": [("ines", "Ines Brandt"), ("tor", "Tor Lund"), ("mei", "Mei Sato"), ("raj", "Raj Iyer"),
+                      ("ola", "Ola Berg")],
+        "memberships": [("ines", "role_head"), ("tor", "role_head"), ("mei", "role_employee"),
+                        ("raj", "role_employee"), ("ola", "role_employee")],
         "grants": list(BASE_GRANTS),
         "appointment_feed": [],
         "write_requests": [],
@@ -54,24 +56,18 @@ def base_tables(holding: str = "Отдел") -> dict[str, list]:
 
 
 def holdings_tables() -> dict[str, list]:
-    """The base set renamed to holdings, plus holdings 3 to 9 (20 people, 16 departments)."""
-    t = base_tables("Холдинг")
-    seq = 100
-    for no, head in zip(range(3, 9), ["Karina", "Leonid", "Marina", "Nikita", "Olga", "Pavel"]):
-        t["employees"].append((head,))
-        t["departments"].append((f"Холдинг {no}", no, head, D("3.00"), D("100.00"), D("1.00")))
-        seq += 1
-        t["employment"].append((seq, head, f"Холдинг {no}", no, D("1.00"), HEAD, "Руководство"))
-    for name, no in [("Roman", 3), ("Svetlana", 4)]:
-        t["employees"].append((name,))
-        seq += 1
-        t["employment"].append((seq, name, f"Холдинг {no}", no, D("1.00"), ENG, "Backend"))
-    for no, head in zip(range(1, 9), ["Alex", "John", "Mark", "Paul", "Kevin", "Brian", "Victor", "Tim"]):
-        t["employees"].append((head,))
-        t["departments"].append(("Холдинг 9", no, head, D("3.00"), D("100.00"), D("1.00")))
-        seq += 1
-        t["employment"].append((seq, head, "Холдинг 9", no, D("1.00"), BA if head == "Mark" else ENG, "Стенд"))
-    return t
+    """Three libraries: North and South have departments 1 to 3, East only number 2; seven people in all."""
+    staff = [("North", 1, "Ada", "0.50", CLERK), ("North", 2, "Ben", "0.60", CLERK), ("North", 3, "Cleo", "0.70", CLERK),
+             ("South", 1, "Dov", "0.80", CLERK), ("South", 2, "Eli", "0.90", PORTER), ("South", 3, "Fay", "1.00", PORTER),
+             ("East", 2, "Gus", "0.40", CLERK)]
+    return base_tables() | {
+        "employees": [(fio,) for _, _, fio, _, _ in staff],
+        "departments": [(name, no, fio, D("2.00"), D("90000.00"), D("1.00")) for name, no, fio, _, _ in staff],
+        "employment": [(n, fio, name, no, D(share), position, "Reading room")
+                       for n, (name, no, fio, share, position) in enumerate(staff, 1)],
+        "auth_user": [("eli", "Eli")],
+        "memberships": [("eli", "role_employee")],
+    }
 
 
 def ts(day: int, hour: int = 12) -> dt.datetime:

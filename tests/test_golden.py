@@ -9,7 +9,8 @@ from tablewarden.operators import access
 from tablewarden.operators.access import AccessDenied
 from tablewarden.plans import access_jobs, change_jobs, common, history_jobs, quality_jobs, report_jobs
 
-from .fixtures import AN, BA, DEPT1, ENG, HEAD, QA, base_tables, holdings_tables, ts, write_tables
+from .fixtures import (CLERK, FOREMAN, KIEL, OSLO, PAINTER, PORTER, RIGGER, WELDER, base_tables, holdings_tables, ts,
+                       write_tables)
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +28,11 @@ def keys(df, *cols):
 
 
 VISIBLE = {
-    "alice": ({"Alice", "Cristian", "Denis"}, {1}, [("Alice", 1), ("Cristian", 1), ("Denis", 1)]),
-    "bob": ({"Bob", "Cristian"}, {2}, [("Bob", 2), ("Cristian", 2)]),
-    "cristian": ({"Cristian"}, {1, 2}, [("Cristian", 1), ("Cristian", 2)]),
-    "denis": ({"Denis"}, {1}, [("Denis", 1)]),
+    "ines": ({"Ines Brandt", "Mei Sato", "Ola Berg"}, {3},
+             [("Ines Brandt", 3), ("Mei Sato", 3), ("Ola Berg", 3), ("Ola Berg", 3)]),
+    "tor": ({"Tor Lund", "Mei Sato", "Raj Iyer"}, {5}, [("Mei Sato", 5), ("Raj Iyer", 5), ("Tor Lund", 5)]),
+    "mei": ({"Mei Sato"}, {3, 5}, [("Mei Sato", 3), ("Mei Sato", 5)]),
+    "ola": ({"Ola Berg"}, {3}, [("Ola Berg", 3), ("Ola Berg", 3)]),
 }
 
 
@@ -52,11 +54,11 @@ def test_visibility_matrix_restricts_to_each_login(spark, base):
 
 
 def test_employee_reads_three_department_columns(spark, base):
-    cols = keys(access_jobs.column_read_filter(spark, base, "cristian").where("table_name = 'departments'"),
+    cols = keys(access_jobs.column_read_filter(spark, base, "mei").where("table_name = 'departments'"),
                 "column_name")
     assert cols == [("dept_name",), ("dept_no",), ("head_fio",)]
     t = common.tables(spark, base)
-    readable = [r["column_name"] for r in access.readable_columns(t.grants, t.memberships, "cristian").collect()
+    readable = [r["column_name"] for r in access.readable_columns(t.grants, t.auth_user, t.memberships, "mei").collect()
                 if r["table_name"] == "departments"]
     with pytest.raises(AccessDenied):
         access.select_readable(t.departments, readable, ["dept_name", "wage_fund"], "departments")
@@ -64,7 +66,7 @@ def test_employee_reads_three_department_columns(spark, base):
 
 
 def test_heads_read_all_department_columns(spark, base):
-    cols = keys(access_jobs.column_read_filter(spark, base, "alice").where("table_name = 'departments'"),
+    cols = keys(access_jobs.column_read_filter(spark, base, "ines").where("table_name = 'departments'"),
                 "column_name")
     assert len(cols) == 6
 
@@ -76,86 +78,87 @@ def test_revoke_from_public_keeps_role_grants(spark, base):
     root = write_tables(spark, t)
     privs = access_jobs.effective_privileges(spark, root)
     emp = {(r["login_name"], r["action"]) for r in privs.where("object = 'employees'").collect()}
-    assert ("alice", "select") in emp and ("denis", "select") in emp
+    assert ("ines", "select") in emp and ("ola", "select") in emp
     assert not any(a == "insert" for _, a in emp)
 
 
 def test_headcount_of_one_head(spark, base):
-    rows = [tuple(r) for r in access_jobs.headcount_by_position(spark, base, "alice").collect()]
-    assert rows == [(ENG, 2, D("1.60")), (HEAD, 1, D("1.00"))]
+    rows = [tuple(r) for r in access_jobs.headcount_by_position(spark, base, "ines").collect()]
+    assert rows == [(WELDER, 2, D("0.80")), (FOREMAN, 1, D("0.80")), (PAINTER, 1, D("0.25"))]
 
 
 def test_login_without_role_sees_nothing(spark, base):
     assert access_jobs.headcount_by_position(spark, base, "nobody").count() == 0
-    assert access_jobs.filtered_count(spark, base, "nobody", 1, ENG).collect()[0]["n"] == 0
+    assert access_jobs.filtered_count(spark, base, "nobody", 3, WELDER).collect()[0]["n"] == 0
 
 
 def test_owner_sees_everything(spark, base):
-    assert access_jobs.policy_combine(spark, base, "hr_admin").count() == 5
+    assert access_jobs.policy_combine(spark, base, "hr_admin").count() == 7
 
 
 # --- reports over the holdings set ------------------------------------------------
 
 def test_totals_above(spark, holdings):
     zero = sorted(tuple(r) for r in report_jobs.totals_above(spark, holdings, D("0")).collect())
-    assert zero == sorted([(ENG, D("10.60")), (HEAD, D("8.00")), (BA, D("1.00")), (QA, D("0.40"))])
-    strict = sorted(r["job_position"] for r in report_jobs.totals_above(spark, holdings, D("1.00")).collect())
-    assert strict == sorted([ENG, HEAD])
+    assert zero == [(CLERK, D("3.00")), (PORTER, D("1.90"))]
+    strict = [r["job_position"] for r in report_jobs.totals_above(spark, holdings, D("1.90")).collect()]
+    assert strict == [CLERK]
     assert report_jobs.totals_above(spark, holdings, None, use_default=False).count() == 0
 
 
 def test_coverage_gaps(spark, holdings):
     def gaps(lst):
         return sorted(r["dept_no"] for r in report_jobs.coverage_gaps(spark, holdings, lst, use_default=False).collect())
-    assert gaps([ENG]) == [2, 3, 5, 6, 7, 8]
-    assert gaps([ENG, HEAD]) == [3]
-    assert gaps([]) == list(range(1, 9))
-    assert gaps(None) == list(range(1, 9))
+    assert gaps([CLERK]) == [2, 3]
+    assert gaps([CLERK, PORTER]) == []
+    assert gaps([]) == [1, 2, 3]
+    assert gaps(None) == [1, 2, 3]
 
 
 def test_full_coverage_without(spark, holdings):
     def holds(target):
         return [r["dept_name"] for r in report_jobs.full_coverage_without(spark, holdings, target).collect()]
-    assert holds(HEAD) == ["Холдинг 9"]
-    assert holds(ENG) == []
+    assert holds(PORTER) == ["North"]
+    assert holds(CLERK) == []
     assert sorted(r["dept_name"] for r in report_jobs.full_coverage_without(
-        spark, holdings, None, use_default=False).collect()) == ["Холдинг 9"]
+        spark, holdings, None, use_default=False).collect()) == ["North", "South"]
 
 
 def test_full_coverage_as_restricted_caller(spark, holdings):
-    assert [r["dept_name"] for r in access_jobs.full_coverage_as_caller(spark, holdings, "denis", HEAD).collect()] \
-        == ["Холдинг 1"]
-    assert [r["dept_name"] for r in access_jobs.full_coverage_as_caller(spark, holdings, "hr_admin", HEAD).collect()] \
-        == ["Холдинг 9"]
+    def holds(login, target):
+        return [r["dept_name"] for r in access_jobs.full_coverage_as_caller(spark, holdings, login, target).collect()]
+    assert holds("eli", CLERK) == ["South"]
+    assert holds("eli", PORTER) == []
+    assert holds("hr_admin", PORTER) == ["North"]
 
 
 # --- quota --------------------------------------------------------------------
 
-def _insert(rid, actor, fio, share, dept=(DEPT1, 1), position="Стажёр", day=2):
+def _insert(rid, actor, fio, share, dept=KIEL, position="Trainee", day=2):
     return (rid, ts(day), actor, "insert", None, None, (fio, dept[0], dept[1], D(share), position, "x"))
 
 
 def test_quota_admission_cases(spark):
     t = base_tables()
     t["write_requests"] = [
-        _insert(1, "hr_admin", "Cristian", "0.50"),
-        _insert(2, "hr_admin", "Alice", "0.01"),
-        _insert(3, "hr_admin", "Denis", "0.40"),
-        _insert(4, "hr_admin", "Denis", "0.30"),
-        _insert(5, "hr_admin", "Denis", "0.10"),
+        _insert(1, "hr_admin", "Mei Sato", "0.45"),
+        _insert(2, "hr_admin", "Ines Brandt", "0.25"),
+        _insert(3, "hr_admin", "Ola Berg", "0.60"),
+        _insert(4, "hr_admin", "Ola Berg", "0.20"),
+        _insert(5, "hr_admin", "Ola Berg", "0.15"),
     ]
     root = write_tables(spark, t)
     got = {r["request_id"]: (r["attempted_total"], r["share_limit"], r["accepted"])
            for r in change_jobs.quota_admission(spark, root).collect()}
     assert got[1] == (D("1.50"), D("1.50"), True)
-    assert got[2] == (D("1.01"), D("1.00"), False)
-    assert [got[i] for i in (3, 4, 5)] == [(D("1.40"), D("1.50"), True), (D("1.70"), D("1.50"), False),
+    assert got[2] == (D("1.05"), D("1.00"), False)
+    assert [got[i] for i in (3, 4, 5)] == [(D("1.35"), D("1.50"), True), (D("1.55"), D("1.50"), False),
                                            (D("1.50"), D("1.50"), True)]
 
 
 def test_quota_rejects_just_over(spark):
     t = base_tables()
-    t["write_requests"] = [_insert(1, "hr_admin", "Cristian", "0.51")]
+    t["write_requests"] = [_insert(1, "hr_admin", "Mei Sato", "0.46")]
     root = write_tables(spark, t)
     assert change_jobs.quota_admission(spark, root).collect()[0]["accepted"] is False
     assert quality_jobs.check_quota(spark, root).count() == 0
@@ -167,35 +170,35 @@ def _row(fio, dept, no, share, position, descriptor):
     return (fio, dept, no, D(share) if share is not None else None, position, descriptor)
 
 
-DENIS = _row("Denis", DEPT1, 1, "1.00", ENG, "Frontend")
+OLA = _row("Ola Berg", *KIEL, "0.50", WELDER, "Pipes")
 
 
 def test_audit_messages(spark):
     t = base_tables()
     t["row_changes"] = [
-        (1, ts(3), "alice", "update", DENIS, _row("Denis", DEPT1, 1, "1.00", ENG, "Mobile")),
-        (2, ts(4), "alice", "update", DENIS, _row("Denis", DEPT1, 1, "1.00", "Lead", "Frontend")),
-        (3, ts(5), "alice", "update", DENIS, DENIS),
-        (4, ts(6), "hr_admin", "DELETE", _row("Cristian", DEPT1, 1, "0.60", ENG, "Backend"), None),
-        (4, ts(6), "hr_admin", "DELETE", _row("Cristian", DEPT1, 1, "0.60", ENG, "Backend"), None),
-        (5, ts(7), "bob", "insert", None, _row("Eve", "Отдел 2", 2, "0.25", None, "it's")),
+        (1, ts(3), "ines", "update", OLA, _row("Ola Berg", *KIEL, "0.50", WELDER, "Valves")),
+        (2, ts(4), "ines", "update", OLA, _row("Ola Berg", *KIEL, "0.50", "Lead", "Pipes")),
+        (3, ts(5), "ines", "update", OLA, OLA),
+        (4, ts(6), "hr_admin", "DELETE", _row("Mei Sato", *KIEL, "0.30", WELDER, "Hull"), None),
+        (4, ts(6), "hr_admin", "DELETE", _row("Mei Sato", *KIEL, "0.30", WELDER, "Hull"), None),
+        (5, ts(7), "tor", "insert", None, _row("Uma", *OSLO, "0.15", None, "it's")),
     ]
     root = write_tables(spark, t)
     got = {r["id"]: (r["action"], r["change"]) for r in history_jobs.audit_trail(spark, root).collect()}
-    assert got[1] == ("update", "(Denis,1,Инженер) descriptor: 'Frontend' -> 'Mobile'")
-    assert got[2] == ("update", "(Denis,1,Инженер) position: 'Инженер' -> 'Lead'")
-    assert got[3] == ("update", "(Denis,1,Инженер) ")
-    assert got[4] == ("delete", "(Cristian,1,Инженер) dept_name: 'Отдел 1' -> ''; dept_no: '1' -> ''; "
-                                "descriptor: 'Backend' -> ''; fio: 'Cristian' -> ''; position: 'Инженер' -> ''; "
-                                "share: '0.60' -> ''")
-    assert got[5][1] == ("(Eve,2,) dept_name: '' -> 'Отдел 2'; dept_no: '' -> '2'; descriptor: '' -> 'it's'; "
-                         "fio: '' -> 'Eve'; share: '' -> '0.25'")
+    assert got[1] == ("update", "(Ola Berg,3,Welder) descriptor: 'Pipes' -> 'Valves'")
+    assert got[2] == ("update", "(Ola Berg,3,Welder) position: 'Welder' -> 'Lead'")
+    assert got[3] == ("update", "(Ola Berg,3,Welder) ")
+    assert got[4] == ("delete", "(Mei Sato,3,Welder) dept_name: 'Kiel Yard' -> ''; dept_no: '3' -> ''; "
+                                "descriptor: 'Hull' -> ''; fio: 'Mei Sato' -> ''; position: 'Welder' -> ''; "
+                                "share: '0.30' -> ''")
+    assert got[5][1] == ("(Uma,5,) dept_name: '' -> 'Oslo Yard'; dept_no: '' -> '5'; descriptor: '' -> 'it's'; "
+                         "fio: '' -> 'Uma'; share: '' -> '0.15'")
     assert len(got) == 5
 
 
 def test_audit_log_rerun_adds_nothing(spark):
     t = base_tables()
-    t["row_changes"] = [(1, ts(3), "alice", "update", DENIS, _row("Denis", DEPT1, 1, "1.00", ENG, "Mobile"))]
+    t["row_changes"] = [(1, ts(3), "ines", "update", OLA, _row("Ola Berg", *KIEL, "0.50", WELDER, "Valves"))]
     root = write_tables(spark, t)
     log = os.path.join(write_tables(spark, {}), "log")
     history_jobs.audit_trail(spark, root, log)
@@ -204,14 +207,14 @@ def test_audit_log_rerun_adds_nothing(spark):
 
 def test_position_change_is_one_update_and_capture_splits_it(spark):
     t = base_tables()
-    t["row_changes"] = [(1, ts(3), "alice", "update", DENIS, _row("Denis", DEPT1, 1, "1.00", "Lead", "Frontend"))]
+    t["row_changes"] = [(1, ts(3), "ines", "update", OLA, _row("Ola Berg", *KIEL, "0.50", "Lead", "Pipes"))]
     root = write_tables(spark, t)
     diff = keys(history_jobs.column_diff(spark, root), "column_name", "old_text", "new_text")
-    assert diff == [("position", ENG, "Lead")]
+    assert diff == [("position", WELDER, "Lead")]
     cap = keys(history_jobs.change_capture(spark, root, ts(1), ts(9)), "fio", "position", "op")
-    assert cap == sorted([("Denis", ENG, "delete"), ("Denis", "Lead", "insert")])
-    after = keys(history_jobs.table_as_of(spark, root, ts(9)).where("fio = 'Denis'"), "position")
-    assert after == [("Lead",)]
+    assert cap == sorted([("Ola Berg", WELDER, "delete"), ("Ola Berg", "Lead", "insert")])
+    after = keys(history_jobs.table_as_of(spark, root, ts(9)).where("fio = 'Ola Berg'"), "position")
+    assert after == [("Lead",), (PAINTER,)]
 
 
 # --- guarded updates ------------------------------------------------------------
@@ -222,35 +225,34 @@ def _update(rid, actor, target, cols, new):
 
 def test_guarded_update_outcomes(spark):
     t = base_tables()
-    denis = ("Denis", 1, ENG)
+    ola = ("Ola Berg", 3, WELDER)
     t["write_requests"] = [
-        _update(1, "alice", denis, ["descriptor"], (None, None, None, None, None, "Mobile")),
-        _update(2, "bob", denis, ["descriptor"], (None, None, None, None, None, "Bob was here")),
-        _update(3, "alice", denis, ["share"], (None, None, None, D("0.50"), None, None)),
-        _update(4, "alice", denis, ["position"], (None, None, None, None, "Lead", None)),
-        _update(5, "alice", denis, ["descriptor"], (None, None, None, None, None, "Stale")),
-        _update(6, "ghost", denis, ["descriptor"], (None, None, None, None, None, "x")),
-        _update(7, "alice", ("Denis", 1, "Lead"), ["position"], (None, None, None, None, ENG, None)),
-        _update(8, "alice", ("Alice", 1, HEAD), ["position"], (None, None, None, None, ENG, None)),
+        _update(1, "ines", ola, ["descriptor"], (None, None, None, None, None, "Valves")),
+        _update(2, "tor", ola, ["descriptor"], (None, None, None, None, None, "Tor was here")),
+        _update(3, "ines", ola, ["share"], (None, None, None, D("0.50"), None, None)),
+        _update(4, "ines", ola, ["position"], (None, None, None, None, "Lead", None)),
+        _update(5, "ines", ola, ["descriptor"], (None, None, None, None, None, "Stale")),
+        _update(6, "ghost", ola, ["descriptor"], (None, None, None, None, None, "x")),
+        _update(7, "ines", ("Ola Berg", 3, "Lead"), ["position"], (None, None, None, None, WELDER, None)),
+        _update(8, "ines", ("Ines Brandt", 3, FOREMAN), ["position"], (None, None, None, None, "Lead", None)),
     ]
     root = write_tables(spark, t)
     got = {r["request_id"]: (r["outcome"], r["new_position"], r["new_descriptor"])
            for r in change_jobs.guarded_update(spark, root).collect()}
-    assert got[1] == ("applied", ENG, "Mobile")
+    assert got[1] == ("applied", WELDER, "Valves")
     assert got[2][0] == "not_visible"
     assert got[3][0] == "not_granted"
-    assert got[4] == ("applied", "Lead", "Mobile")
+    assert got[4] == ("applied", "Lead", "Valves")
     assert got[5][0] == "not_visible"
     assert got[6][0] == "unknown_user"
-    assert got[7] == ("applied", ENG, "Mobile")
-    assert got[8] == ("applied", ENG, "Руководство")
+    assert got[7] == ("applied", WELDER, "Valves")
+    assert got[8] == ("applied", "Lead", "Night shift")
 
 
 def test_guarded_update_duplicate_key(spark):
     t = base_tables()
-    t["employment"].append((6, "Denis", DEPT1, 1, D("0.20"), "Lead", "Mentor"))
-    t["write_requests"] = [_update(1, "alice", ("Denis", 1, ENG), ["position"],
-                                   (None, None, None, None, "Lead", None))]
+    t["write_requests"] = [_update(1, "ines", ("Ola Berg", 3, WELDER), ["position"],
+                                   (None, None, None, None, PAINTER, None))]
     root = write_tables(spark, t)
     assert change_jobs.guarded_update(spark, root).collect()[0]["outcome"] == "duplicate_key"
 
@@ -260,7 +262,7 @@ def test_guarded_update_duplicate_key(spark):
 def test_bulk_generation_headcount(spark, tmp_path):
     base_root = write_tables(spark, base_tables())
     version = str(tmp_path / "v1")
-    report = change_jobs.bulk_staff_generation(spark, base_root, 200000, (DEPT1, 1), ("Отдел 2", 2),
+    report = change_jobs.bulk_staff_generation(spark, base_root, 200000, KIEL, OSLO,
                                                out_dir=version)
     assert report.where("inserted_person AND inserted_appointment").count() == 200000
     t = base_tables()
@@ -268,24 +270,31 @@ def test_bulk_generation_headcount(spark, tmp_path):
     merged = write_tables(spark, tables)
     spark.read.parquet(os.path.join(version, "employees")).write.parquet(os.path.join(merged, "employees.parquet"))
     spark.read.parquet(os.path.join(version, "employment")).write.parquet(os.path.join(merged, "employment.parquet"))
-    rows = [tuple(r) for r in access_jobs.headcount_by_position(spark, merged, "alice").collect()]
-    assert rows == [(ENG, 33335, D("33334.60")), (AN, 33334, D("33334.00")), (QA, 33333, D("33333.00")),
-                    (HEAD, 1, D("1.00"))]
-    again = change_jobs.bulk_staff_generation(spark, merged, 200000, (DEPT1, 1), ("Отдел 2", 2))
+    rows = [tuple(r) for r in access_jobs.headcount_by_position(spark, merged, "ines").collect()]
+    assert rows == [("Planner", 33334, D("33334.00")), ("Surveyor", 33333, D("33333.00")),
+                    ("Technician", 33333, D("33333.00")), (WELDER, 2, D("0.80")), (FOREMAN, 1, D("0.80")),
+                    (PAINTER, 1, D("0.25"))]
+    stored = spark.read.parquet(os.path.join(version, "employment"))
+    assert stored.select("seq").distinct().count() == stored.count() == 200007
+    # The written table serves as the next job's input: only the reported rows change.
+    report = change_jobs.department_retag(spark, merged, "ines", 3, "Planner", out_dir=str(tmp_path / "v2"))
+    retagged = spark.read.parquet(os.path.join(tmp_path / "v2", "employment"))
+    assert retagged.where("descriptor like 'Updated_%'").count() == report.count() == 33334
+    again = change_jobs.bulk_staff_generation(spark, merged, 200000, KIEL, OSLO)
     assert again.where("inserted_person OR inserted_appointment").count() == 0
 
 
 def test_churn_refused_without_privilege(spark, base):
-    assert change_jobs.contractor_churn(spark, base, 100, actor="alice").count() == 0
+    assert change_jobs.contractor_churn(spark, base, 100, actor="ines").count() == 0
     rows = {r["table_name"]: tuple(r)[1:] for r in change_jobs.contractor_churn(spark, base, 100).collect()}
-    assert rows == {"employees": (100, 100, 4), "employment": (100, 100, 5)}
+    assert rows == {"employees": (100, 100, 5), "employment": (100, 100, 7)}
 
 
 def test_retag_needs_descriptor_privilege(spark, base):
     with pytest.raises(AccessDenied):
-        change_jobs.department_retag(spark, base, "denis", 1, ENG)
-    rows = change_jobs.department_retag(spark, base, "alice", 1, ENG).collect()
-    assert sorted(r["fio"] for r in rows) == ["Cristian", "Denis"]
+        change_jobs.department_retag(spark, base, "ola", 3, WELDER)
+    rows = change_jobs.department_retag(spark, base, "ines", 3, WELDER).collect()
+    assert sorted(r["fio"] for r in rows) == ["Mei Sato", "Ola Berg"]
     for r in rows:
         assert r["new_descriptor"].startswith("Updated_")
         assert 0 <= int(r["new_descriptor"][len("Updated_"):]) <= 1_000_000
@@ -297,31 +306,91 @@ def _delete(rid, actor, target):
 
 def test_combined_change_batch_in_request_order(spark, tmp_path):
     t = base_tables()
-    t["grants"].append((200, "grant", "alice", "employment", "delete", None))
-    denis = ("Denis", 1, ENG)
+    t["grants"].append((200, "grant", "ines", "employment", "delete", None))
+    ola = ("Ola Berg", 3, WELDER)
     t["write_requests"] = [
-        _update(1, "alice", denis, ["descriptor"], (None, None, None, None, None, "Mobile")),
-        _delete(2, "alice", denis),
-        _update(3, "alice", denis, ["descriptor"], (None, None, None, None, None, "Late")),
-        _insert(4, "hr_admin", "Denis", "0.50", position="Lead"),
-        _insert(5, "hr_admin", "Denis", "1.00", dept=("Отдел 2", 2), position="Lead"),
-        _insert(6, "hr_admin", "Denis", "0.10", position="Другое"),
-        _delete(7, "bob", ("Cristian", 1, ENG)),
-        _insert(8, "alice", "Cristian", "0.10", dept=("Отдел 2", 2)),
+        _update(1, "ines", ola, ["descriptor"], (None, None, None, None, None, "Valves")),
+        _delete(2, "ines", ola),
+        _update(3, "ines", ola, ["descriptor"], (None, None, None, None, None, "Late")),
+        _insert(4, "hr_admin", "Ola Berg", "0.50", position="Lead"),
+        _insert(5, "hr_admin", "Ola Berg", "0.75", dept=OSLO, position="Lead"),
+        _insert(6, "hr_admin", "Ola Berg", "0.10", position="Cook"),
+        _delete(7, "tor", ("Mei Sato", 3, WELDER)),
+        _insert(8, "ines", "Mei Sato", "0.10", dept=OSLO),
+        _update(9, "hr_admin", ("Raj Iyer", 5, RIGGER), ["share"], (None, None, None, D("0.50"), None, None)),
     ]
     t["write_requests"].append(t["write_requests"][0])
     root = write_tables(spark, t)
     out_dir = str(tmp_path / "batch")
     got = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
     assert got == {1: "applied", 2: "applied", 3: "not_visible", 4: "applied", 5: "applied",
-                   6: "quota_exceeded", 7: "not_granted", 8: "not_granted"}
+                   6: "quota_exceeded", 7: "not_granted", 8: "not_granted", 9: "unsupported_column"}
     published = spark.read.parquet(os.path.join(out_dir, "_PUBLISHED")).first()["attempt"]
     table = spark.read.parquet(os.path.join(published, "employment"))
-    assert keys(table.where("fio = 'Denis'"), "dept_no", "position", "share") == [(1, "Lead", D("0.50")),
-                                                                                  (2, "Lead", D("1.00"))]
-    assert table.count() == 6
+    assert keys(table.where("fio = 'Ola Berg'"), "dept_no", "position", "share") == [
+        (3, "Lead", D("0.50")), (3, PAINTER, D("0.25")), (5, "Lead", D("0.75"))]
+    assert table.count() == table.select("seq").distinct().count() == 8
     log = {r["id"]: r["change"] for r in spark.read.parquet(os.path.join(published, "audit_log")).collect()}
     assert sorted(log) == [1, 2, 4, 5]
-    assert log[1] == "(Denis,1,Инженер) descriptor: 'Frontend' -> 'Mobile'"
+    assert log[1] == "(Ola Berg,3,Welder) descriptor: 'Pipes' -> 'Valves'"
     again = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
     assert again == got
+
+
+# --- ids beyond 2**53, privileges and cascades ------------------------------------
+
+HUGE = 2 ** 62
+
+
+def test_huge_request_ids_keep_their_outcomes(spark):
+    t = base_tables()
+    t["grants"].append((200, "grant", "ines", "employment", "insert", None))
+    t["write_requests"] = [
+        _update(HUGE + 1, "ines", ("Ola Berg", 3, WELDER), ["descriptor"], (None, None, None, None, None, "Valves")),
+        _update(HUGE + 3, "ines", ("Ola Berg", 3, PAINTER), ["descriptor"], (None, None, None, None, None, "Hull")),
+        _insert(HUGE + 5, "ines", "Raj Iyer", "0.50"),
+        _insert(HUGE + 7, "ines", "Raj Iyer", "0.10", position="Cook"),
+    ]
+    root = write_tables(spark, t)
+    assert keys(change_jobs.guarded_update(spark, root), "request_id", "outcome") == [
+        (HUGE + 1, "applied"), (HUGE + 3, "applied")]
+    assert keys(change_jobs.guarded_insert(spark, root), "request_id", "outcome") == [
+        (HUGE + 5, "applied"), (HUGE + 7, "quota_exceeded")]
+    assert keys(change_jobs.guarded_change_batch(spark, root), "request_id", "outcome") == [
+        (HUGE + 1, "applied"), (HUGE + 3, "applied"), (HUGE + 5, "applied"), (HUGE + 7, "quota_exceeded")]
+
+
+def test_unknown_login_reads_nothing_even_if_everyone_may(spark):
+    t = base_tables()
+    t["grants"] += [(300, "grant", "PUBLIC", "hr", "usage", None), (301, "grant", "PUBLIC", "employees", "select", None)]
+    root = write_tables(spark, t)
+    assert access_jobs.column_read_filter(spark, root, "stranger").count() == 0
+    assert access_jobs.column_read_filter(spark, root, "mei").count() > 0
+
+
+def test_churn_needs_insert_on_whole_rows(spark):
+    t = base_tables()
+    t["grants"] += [(300 + n, "grant", "ines", table, action, ["fio"] if (table, action) == ("employment", "insert") else None)
+                    for n, (table, action) in enumerate((a, b) for a in ("employees", "employment") for b in ("insert", "delete"))]
+    assert change_jobs.contractor_churn(spark, write_tables(spark, t), 10, actor="ines").count() == 0
+    t["grants"].append((400, "grant", "ines", "employment", "insert", None))
+    assert change_jobs.contractor_churn(spark, write_tables(spark, t), 10, actor="ines").count() == 2
+
+
+def test_cascade_delete_takes_logins_and_heads_block_it(spark):
+    t = base_tables()
+    t["employees"] += [("Zoe",), ("Yan",)]
+    t["auth_user"].append(("zoe", "Zoe"))
+    t["departments"].append(("Cork Yard", 7, "Yan", D("1.00"), D("1000.00"), D("0.00")))
+    root = write_tables(spark, t)
+    removed = spark.createDataFrame([("Zoe",), ("Yan",), ("Mei Sato",)], "fio STRING")
+    assert keys(change_jobs.cascade_delete(spark, root, removed), "fio", "outcome", "logins_removed") == [
+        ("Mei Sato", "blocked", 0), ("Yan", "blocked", 0), ("Zoe", "deleted", 1)]
+
+
+def test_interrupted_publication_can_be_repeated(spark, tmp_path):
+    t = base_tables()
+    t["write_requests"] = [_insert(1, "hr_admin", "Raj Iyer", "0.50")]
+    (tmp_path / "_PUBLISHED" / "_temporary").mkdir(parents=True)
+    root = write_tables(spark, t)
+    assert change_jobs.guarded_change_batch(spark, root, str(tmp_path)).collect()[0]["outcome"] == "applied"
