@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.storage import stored
+from tablewarden.llm.storage import given_columns, stored, with_others
 from tablewarden.llm.url_filter import bound
 
 MIN_WORDS = 10
@@ -110,6 +110,6 @@ def judge_quality(documents: DataFrame, with_text: bool = True) -> DataFrame:
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents that are kept, without their common lines; columns as given."""
     without = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_keys", _line_key(line))), "\n")
-    return (judge_quality(documents).where("kept")
+    return (judge_quality(with_others(documents, "doc_id", "source", "text")).where("kept")
             .withColumn("text", F.when(F.col("common_keys").isNotNull(), without).otherwise(F.col("text")))
-            .select(*documents.columns))
+            .select(*given_columns(documents, ("doc_id", "source", "text"))))

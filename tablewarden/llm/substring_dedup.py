@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.hashing import Words, slices
+from tablewarden.llm.storage import given_columns, with_others
 
 #: Documents whose ids differ only in so many low bits are handled together.
 CHUNK_BITS = 10
@@ -121,9 +122,11 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     given.  Texts that lose nothing stay as they are, as do rows without a
     ``doc_id``.  Null texts have no words and stay null.  Rows that share a
     ``doc_id`` take nothing from each other.  An empty table gives an empty
-    result.  Input columns named like an added one are replaced.
+    result.  Input columns named ``n_words`` or ``n_removed`` are replaced.
     """
     documents = documents.drop("n_words", "n_removed")
+    columns = given_columns(documents, ("doc_id", "text"))
+    documents = with_others(documents, "doc_id", "text")
     buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = documents.withColumn("_chunk", F.shiftright(F.coalesce("doc_id", F.xxhash64("text")), CHUNK_BITS)).repartition("_chunk")
     earlier = (chunks.mapInArrow(_chunk_hashes(window, buckets), "bucket long, chunk long, hashes binary")
@@ -149,4 +152,5 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return (chunks.groupBy("_chunk").cogroup(earlier.groupBy("_chunk"))
-            .applyInArrow(cut, f"{schema}, n_words long, n_removed long"))
+            .applyInArrow(cut, f"{schema}, n_words long, n_removed long")
+            .select(*columns, "n_words", "n_removed"))

@@ -82,15 +82,16 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> float:
-    """The score that best tells allowed from blocked addresses, in hundredths."""
+    """The middle of the gap that best tells allowed from blocked addresses."""
     step = F.round(F.greatest(F.least("score", F.lit(20.0)), F.lit(-20.0)) * 100)
     steps = (scored.groupBy(step.alias("step"))
              .agg(F.sum((F.col("ruled") == "allow").cast("long")).alias("allow"), F.sum((F.col("ruled") == "block").cast("long")).alias("block")))
     above, everything = Window.orderBy(F.desc("step")), Window.partitionBy()
     right = (F.sum("allow").over(above) / F.greatest(F.sum("allow").over(everything), F.lit(1))
              - F.sum("block").over(above) / F.greatest(F.sum("block").over(everything), F.lit(1)))
-    best = steps.withColumn("right", right).orderBy(F.desc("right"), F.abs("step"), "step").first()
-    return best["step"] / 100 if best else 0.0
+    middle = (F.col("step") + F.coalesce(F.lead("step").over(above), F.col("step"))) / 200
+    best = steps.select(right.alias("right"), middle.alias("middle")).orderBy(F.desc("right"), F.abs("middle"), "middle").first()
+    return best["middle"] if best else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
