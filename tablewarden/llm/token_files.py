@@ -105,4 +105,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])], type=pa.binary()),
                     ], names=["doc_id", "start", "ids"])
 
-    return (manifest.repartition(F.col("shard")).mapInArrow(read, "doc_id long, start long, ids binary"))
+    # A row stands for a whole shard, so the rows must not be put together by their own small size.
+    shards = manifest.repartition(max(1, manifest.count()), "shard")
+    return shards.mapInArrow(read, "doc_id long, start long, ids binary")
