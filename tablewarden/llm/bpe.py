@@ -24,7 +24,7 @@ _SENTINEL = 0xD800  # a code unit that no text can hold
 #: Entries of the table that is tried first; the rest are found by binary search.
 FAST_SLOTS = 1 << 20
 #: A worker forgets its pre-tokens beyond so many, which bounds memory.
-MAX_KNOWN = 1_500_000
+MAX_KNOWN = 1_000_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -130,15 +130,15 @@ class Encoder:
     def _forget(self) -> None:
         self._fast_keys = np.zeros(FAST_SLOTS, dtype=np.uint64)
         self._fast_rows = np.zeros(FAST_SLOTS, dtype=np.int32)
-        self._rows: dict[int, int] = {}
+        self._known, self._known_rows = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)  # sorted by key
         self._lengths, self._offsets = np.zeros(1 << 16, dtype=np.int32), np.zeros(1 << 16, dtype=np.int64)
         self._ids, self._used = np.zeros(1 << 18, dtype=np.uint32), 0
 
-    def _add(self, keys: list[int], words: list[str]) -> None:
+    def _add(self, keys: np.ndarray, words: list[str]) -> None:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype=np.uint32)
         lengths = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words)).astype(np.int64)
-        row, need = len(self._rows), self._used + len(ids)
+        row, need = len(self._known), self._used + len(ids)
         while row + len(words) > len(self._lengths):
             self._lengths, self._offsets = (np.concatenate((a, np.zeros_like(a))) for a in (self._lengths, self._offsets))
         while need > len(self._ids):
@@ -147,8 +147,9 @@ class Encoder:
         self._offsets[row:row + len(words)] = self._used + np.cumsum(lengths) - lengths
         self._ids[self._used:need] = ids
         self._used = need
-        self._rows.update(zip(keys, range(row, row + len(words))))
-        keys, rows = np.array(keys, dtype=np.uint64), np.arange(row, row + len(words), dtype=np.int32)
+        rows = np.arange(row, row + len(words), dtype=np.int32)
+        at = np.searchsorted(self._known, keys)
+        self._known, self._known_rows = np.insert(self._known, at, keys), np.insert(self._known_rows, at, rows)
         slots = (keys & np.uint64(FAST_SLOTS - 1)).astype(np.int64)
         free = self._fast_keys[slots] == 0
         self._fast_rows[slots[free]] = rows[free]
@@ -162,18 +163,19 @@ class Encoder:
         missed = np.flatnonzero(self._fast_keys[slots] != keys)
         if len(missed):
             distinct, first, back = np.unique(keys[missed], return_index=True, return_inverse=True)
-            distinct = distinct.tolist()
-            new = [i for i, key in enumerate(distinct) if key not in self._rows]
-            if new:
-                at = missed[first[new]]
-                self._add([distinct[i] for i in new],
+            place = np.searchsorted(self._known, distinct)
+            known = place < len(self._known)
+            known[known] = self._known[place[known]] == distinct[known]
+            if not known.all():
+                at = missed[first[~known]]
+                self._add(distinct[~known],
                           [points[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            rows[missed] = np.array([self._rows[key] for key in distinct], dtype=np.int32)[back]
+            rows[missed] = self._known_rows[np.searchsorted(self._known, distinct)][back]
         return rows
 
     def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Pre-tokens of all texts: key, text number, code points, start and end."""
-        if len(self._rows) > MAX_KNOWN:
+        if len(self._known) > MAX_KNOWN:
             self._forget()
         points, starts, is_end = self._pretokens.cut(texts)
         ends = np.concatenate((starts[1:], [len(points)]))
