@@ -220,7 +220,8 @@ class Encoder:
                 keys, text, points, starts, ends = self._pieces(plain)
                 lengths = frequent.find(keys)
                 rare = np.flatnonzero(lengths == 0)
-                lengths[rare] = self._lengths[self._rows_of(keys[rare], points, starts[rare], ends[rare])]
+                rows = self._rows_of(keys[rare], points, starts[rare], ends[rare])  # may replace the lengths by longer ones
+                lengths[rare] = self._lengths[rows]
                 counts += np.bincount(text, weights=lengths, minlength=len(some)).astype(np.int64)
             for i in whole:
                 counts[i] = len(self._by_library(some[i]))
@@ -230,14 +231,15 @@ class Encoder:
     def frequent(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pre-tokens of the texts: key, occurrences and number of ids."""
         keys = [np.empty(0, dtype=np.uint64)]
-        rows = [np.empty(0, dtype=np.int32)]
+        lengths = [np.empty(0, dtype=np.int32)]
         for some, plain, whole in self._parts(texts):
             if len(whole) < len(some):
                 found, _, *where = self._pieces(plain)
                 keys.append(found)
-                rows.append(self._rows_of(found, *where))
+                rows = self._rows_of(found, *where)
+                lengths.append(self._lengths[rows])
         distinct, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        return distinct, times, self._lengths[np.concatenate(rows)[first]]
+        return distinct, times, np.concatenate(lengths)[first]
 
 
 def worker_encoder(path: str) -> Encoder:

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from tablewarden.llm.bpe import Encoder, default_tokenizer
+from tablewarden.llm import bpe
+from tablewarden.llm.bpe import Encoder, FrequentLengths, default_tokenizer
 from tablewarden.llm.chat_format import parse, render_turn
 from tablewarden.llm.hashing import LOWER, Words, shingle_sets
 from tablewarden.llm.packing import best_fit, improve
@@ -26,6 +27,15 @@ def test_ids_equal_the_library_on_odd_texts(encoder):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_counts_stay_right_while_the_encoder_learns_and_forgets(encoder, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_KNOWN", 50_000)
+    fresh = Encoder(default_tokenizer())
+    texts = [" ".join(f"w{i * 7919 % 1_000_003:x}" for i in range(k, k + 20_000)) for k in range(0, 100_000, 10_000)]
+    keys, _, lengths = fresh.frequent(texts[:2])
+    table = FrequentLengths(*FrequentLengths.slots(keys[:500], lengths[:500], 1 << 10))
+    assert fresh.count(texts, table).tolist() == [len(e.ids) for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_other_tokenizers_go_through_the_library(name):
     other = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
