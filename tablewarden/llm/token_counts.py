@@ -14,32 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.bpe import FrequentLengths, worker_encoder
-from tablewarden.llm.hashing import slices
+from tablewarden.llm.bpe import Encoder, FrequentLengths, worker_encoder
 
-#: Documents read to find frequent pre-tokens, and slots of the table made from them (10 bytes each).
+#: Documents read to find frequent pre-tokens, of at most so many bytes each, and slots of the table (10 bytes each).
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_BYTES = 20_000
 TABLE_SLOTS = 1 << 16
 
 
 def frequent_lengths(documents: DataFrame, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
     """Slots of a table with the commonest pre-tokens of a bounded sample of documents."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in slices(texts, 1 << 23):
-                keys, times, lengths = encoder.frequent(texts[part])
-                top = np.argsort(-times, kind="stable")[:TABLE_SLOTS]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[top].view(np.int64)), pa.array(times[top]), pa.array(lengths[top].astype(np.int32))],
-                    names=["key", "times", "length"])
-
-    found = (documents.select("text").limit(SAMPLE_DOCUMENTS)
-             .mapInArrow(tally, "key long, times long, length int")
-             .groupBy("key", "length").agg(F.sum("times").alias("times"))
-             .orderBy(F.desc("times"), "key").limit(TABLE_SLOTS).toPandas())
-    return FrequentLengths.slots(found["key"].to_numpy(np.int64).view(np.uint64), found["length"].to_numpy(np.int64), TABLE_SLOTS)
+    sample = documents.where(F.octet_length("text") <= SAMPLE_BYTES).select("text").limit(SAMPLE_DOCUMENTS).toPandas()
+    keys, times, lengths = Encoder(tokenizer).frequent(sample["text"].tolist())
+    order = np.argsort(-times, kind="stable")
+    return FrequentLengths.slots(keys[order], lengths[order], TABLE_SLOTS)
 
 
 def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
