@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -125,7 +125,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, id_col: str, dat
             stored = stored.where(F.col(date_col).isin(*[d for d in days if d is not None])
                                   | (F.col(date_col).isNull() if None in days else F.lit(False)))
         fresh = fresh.join(stored.select(date_col, id_col), [date_col, id_col], "left_anti")
-    fresh.select(*rows.columns).write.mode("append").partitionBy(date_col).parquet(path)
+    # Rows of a day are brought together first, so the number of files follows the data.
+    (fresh.select(*rows.columns).hint("rebalance", F.col(date_col))
+     .write.mode("append").partitionBy(date_col).parquet(path))
 
 
 # ---------------------------------------------------------------------------
@@ -202,3 +204,71 @@ def change_capture(snapshot: DataFrame, changes: DataFrame, t1: dt.datetime, t2:
     return (states.where(F.col("before").isNotNull() | F.col("after").isNotNull())
             .where(F.col("before").isNull() | F.col("after").isNull() | diff)
             .select(*key, op.alias("op"), "before", "after"))
+
+
+# ---------------------------------------------------------------------------
+# Every state of every key
+# ---------------------------------------------------------------------------
+
+def key_states(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The key columns, ``ts``, ``change_id``, ``before``, ``after`` and ``state`` of every touch of a key.
+
+    ``state`` is the row that stands at the key afterwards, null if none does.
+    A snapshot row is its key's first touch, without ``ts`` and ``change_id``.
+    A change that moves a row touches two keys.
+    """
+    def row(image: str) -> Column:
+        return F.when(F.col(image).isNotNull(), F.struct(*[F.col(f"{image}.{f}").alias(f) for f in fields])).alias(image)
+
+    def key_of(image: str) -> Column:
+        return F.when(F.col(image).isNotNull(), F.struct(*[F.col(f"{image}.{k}").alias(k) for k in key]))
+
+    touched = F.explode(F.array_distinct(F.array_compact(F.array(key_of("before"), key_of("after")))))
+    moves = (distinct_changes(changes).select("ts", "change_id", row("before"), row("after"), touched.alias("touched"))
+             .select("touched.*", "ts", "change_id", "before", "after",
+                     F.when(key_of("after").eqNullSafe(F.col("touched")), F.col("after")).alias("state")))
+    types = {f.name: f.dataType for f in moves.schema}
+    start = snapshot.select(*key, *[F.lit(None).cast(types[c]).alias(c) for c in ("ts", "change_id", "before", "after")],
+                            F.struct(*fields).alias("state"))
+    return start.unionByName(moves)
+
+
+def row_history(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Each key's periods of unchanged values: key, ``valid_from`` (inclusive), ``valid_to`` (exclusive), other fields.
+
+    A null ``valid_from`` means that the snapshot had the values already, a
+    null ``valid_to`` that they still hold.  Of changes at the same ``ts``
+    only the last state shows.  All steps share one shuffle on the key.
+    """
+    by_time = Window.partitionBy(*key).orderBy("ts", "change_id")
+    settled = (key_states(snapshot, changes, key, fields)
+               .withColumn("same_time", F.lead("ts").over(by_time).eqNullSafe(F.col("ts")) & F.col("ts").isNotNull())
+               .where(~F.col("same_time")))
+    turns = settled.withColumn("previous", F.lag("state").over(by_time)).where(differs(F.col("previous"), F.col("state")))
+    return (turns.withColumn("valid_to", F.lead("ts").over(by_time)).where(F.col("state").isNotNull())
+            .select(*key, F.col("ts").alias("valid_from"), "valid_to", *[f"state.{f}" for f in fields if f not in key]))
+
+
+def replay_check(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``change_id, status`` of every distinct change replayed in order of ``ts`` and ``change_id``.
+
+    ``missing_row``: no row stands at the key of ``before``; ``stale_row``: it
+    differs from ``before``; ``key_taken``: a row moves or is added onto
+    another; else ``ok``.  Every change takes effect whatever its status, so
+    what a change meets is just what the last touch of its keys left.
+    """
+    by_time = Window.partitionBy(*key).orderBy("ts", "change_id")
+    leaves_key = F.lit(False)
+    for k in key:
+        leaves_key = leaves_key | differs(F.col(f"before.{k}"), F.col(k))
+    own = F.col("before").isNotNull() & ~leaves_key
+    found = F.col("found")
+    fault = (F.when(own & found.isNull(), 1).when(own & differs(found, F.col("before")), 2)
+             .when(~own & found.isNotNull(), 3))
+    faults = (key_states(snapshot, changes, key, fields).withColumn("found", F.lag("state").over(by_time))
+              .where(F.col("change_id").isNotNull()).groupBy("change_id").agg(F.min(fault).alias("fault")))
+    imageless = distinct_changes(changes).where(F.col("before").isNull() & F.col("after").isNull())
+    status = (F.when(F.col("fault") == 1, "missing_row").when(F.col("fault") == 2, "stale_row")
+              .when(F.col("fault") == 3, "key_taken").otherwise("ok"))
+    return (faults.select("change_id", status.alias("status"))
+            .unionByName(imageless.select("change_id", F.lit("ok").alias("status"))))
