@@ -105,9 +105,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
 PRUNE_DAYS_LIMIT = 4000
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, id_col: str, date_col: str,
+def append_new(spark: SparkSession, rows: DataFrame, path: str, id_col: str | Sequence[str], date_col: str,
                schema: str | None = None) -> None:
-    """Append rows whose id is not stored yet, partitioned by ``date_col``.
+    """Append rows whose id (one or more columns) is not stored yet, partitioned by ``date_col``.
 
     Rows are first de-duplicated on the id.  Ids already stored are removed
     by an anti-join on (date, id): a row's date is a function of the row, so
@@ -117,14 +117,15 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, id_col: str, dat
     partitions it could collide with.  Stored files are never rewritten, and
     re-running with the same or a larger input adds only ids not stored yet.
     """
-    fresh = rows.dropDuplicates([id_col])
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    fresh = rows.dropDuplicates(ids)
     stored = read_if_exists(spark, path, schema)
     if stored is not None:
         days = [r[0] for r in fresh.select(date_col).distinct().limit(PRUNE_DAYS_LIMIT + 1).collect()]
         if len(days) <= PRUNE_DAYS_LIMIT:
             stored = stored.where(F.col(date_col).isin(*[d for d in days if d is not None])
                                   | (F.col(date_col).isNull() if None in days else F.lit(False)))
-        fresh = fresh.join(stored.select(date_col, id_col), [date_col, id_col], "left_anti")
+        fresh = fresh.join(stored.select(date_col, *ids), [date_col, *ids], "left_anti")
     # Rows of a day are brought together first, so the number of files follows the data.
     (fresh.select(*rows.columns).hint("rebalance", F.col(date_col))
      .write.mode("append").partitionBy(date_col).parquet(path))
