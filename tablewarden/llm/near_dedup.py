@@ -139,7 +139,7 @@ def similar_links(ids: list[int], sets: list[np.ndarray], threshold: float) -> l
 def _link_cells(threshold: float):
     """Task side: the links of every group of candidates in a cell."""
     def run(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("cluster")
+        cell = cell.sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
         ids = cell["doc_id"].to_pylist()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in cell["shingles"].to_pylist()]
         first = np.flatnonzero(np.diff(cell["cluster"].to_numpy(), prepend=np.nan)).tolist() if len(ids) else []
