@@ -318,20 +318,23 @@ def test_combined_change_batch_in_request_order(spark, tmp_path):
         _delete(7, "tor", ("Mei Sato", 3, WELDER)),
         _insert(8, "ines", "Mei Sato", "0.10", dept=OSLO),
         _update(9, "hr_admin", ("Raj Iyer", 5, RIGGER), ["share"], (None, None, None, D("0.50"), None, None)),
+        _update(10, "hr_admin", ("Raj Iyer", 5, RIGGER), ["dept_name", "dept_no"], (None, *KIEL, None, None, None)),
+        _update(11, "hr_admin", ("Raj Iyer", 3, RIGGER), ["fio"], ("Ola Berg", None, None, None, None, None)),
     ]
     t["write_requests"].append(t["write_requests"][0])
     root = write_tables(spark, t)
     out_dir = str(tmp_path / "batch")
     got = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
     assert got == {1: "applied", 2: "applied", 3: "not_visible", 4: "applied", 5: "applied",
-                   6: "quota_exceeded", 7: "not_granted", 8: "not_granted", 9: "unsupported_column"}
+                   6: "quota_exceeded", 7: "not_granted", 8: "not_granted", 9: "applied", 10: "applied", 11: "quota_exceeded"}
     published = spark.read.parquet(os.path.join(out_dir, "_PUBLISHED")).first()["attempt"]
     table = spark.read.parquet(os.path.join(published, "employment"))
     assert keys(table.where("fio = 'Ola Berg'"), "dept_no", "position", "share") == [
         (3, "Lead", D("0.50")), (3, PAINTER, D("0.25")), (5, "Lead", D("0.75"))]
     assert table.count() == table.select("seq").distinct().count() == 8
     log = {r["id"]: r["change"] for r in spark.read.parquet(os.path.join(published, "audit_log")).collect()}
-    assert sorted(log) == [1, 2, 4, 5]
+    assert sorted(log) == [1, 2, 4, 5, 9, 10]
+    assert keys(table.where("fio = 'Raj Iyer'"), "dept_name", "dept_no", "share") == [(*KIEL, D("0.50"))]
     assert log[1] == "(Ola Berg,3,Welder) descriptor: 'Pipes' -> 'Valves'"
     again = {r["request_id"]: r["outcome"] for r in change_jobs.guarded_change_batch(spark, root, out_dir).collect()}
     assert again == got
