@@ -72,10 +72,10 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def common_lines(measured: DataFrame) -> DataFrame:
-    """``source, key`` of lines in too many documents of their host; copies of a text count once."""
+    """``source, key`` of lines in too many documents of their host; copies of a text count once, in the host's total as well."""
     texts = (measured.select("source", "_text_key", F.explode(F.array_distinct("lines.key")).alias("key"))
              .distinct().groupBy("source", "key").agg(F.count("*").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS))
-    hosts = measured.groupBy("source").agg(F.count("*").alias("of_host"))
+    hosts = measured.select("source", "_text_key").distinct().groupBy("source").agg(F.count("*").alias("of_host"))
     return (texts.withColumnRenamed("source", "host").join(hosts, F.col("host").eqNullSafe(F.col("source")))
             .where(F.col("documents") > LINE_SHARE * F.col("of_host")).select("source", "key"))
 

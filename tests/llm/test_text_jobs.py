@@ -83,6 +83,14 @@ def test_quality(spark, odd, empty):
     assert sorted(kept) == list(range(40)) and not any("subscribe" in t for t in kept.values())
 
 
+def test_copies_do_not_raise_the_limit_for_common_lines(spark):
+    banner = "subscribe to our daily letter now please"
+    pages = [(i, f"{banner}\n" + " ".join(f"own{i}x{k}" for k in range(12)), "news") for i in range(30)]
+    copies = spark.range(1000, 8000).select(F.col("id").alias("doc_id"), F.lit(STORY).alias("text"), F.lit("news").alias("source"))
+    kept = clean_documents(spark.createDataFrame(pages, "doc_id LONG, text STRING, source STRING").union(copies))
+    assert kept.count() == 7030 and kept.where(F.col("text").contains("subscribe")).count() == 0
+
+
 def test_urls(spark):
     rules = {"org/": "allow", "bad.org/x": "block"}
     urls = ["https://a.BAD.org/x1?q", "http://bad.org/y", "http://badorg/x", None, "no scheme", "http://org", "s://h?://z/"]
