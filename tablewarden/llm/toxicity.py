@@ -4,7 +4,8 @@ A word's vector is the mean of hashed embeddings of the word and of its first
 letters, so inflected and compounded forms share what their stems learn.
 Filters over one, two and three words slide over the whole text; the largest
 response of each filter decides.  The model is fitted on a bounded sample of
-labelled documents; scoring reads every word of every text.
+labelled documents; scoring reads every word of every text, and all other
+labelled documents calibrate the thresholds.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.hashing import PLAIN, Words, slices, span_hashes
+from tablewarden.llm.storage import stored
 
-#: The sample: so many labelled documents at most, of at most so many characters each.
+#: The sample for fitting: so many labelled documents at most, of at most so many characters each.
 TRAINING_DOCUMENTS = 6000
 TRAINING_CHARACTERS = 20_000
 SLOTS = 1 << 16
@@ -30,6 +32,10 @@ EPOCHS = 4
 BATCH = 64
 #: Scores of this value and above mean toxic.
 DECISION = 0.7
+#: Logits are counted in steps of one over this number to calibrate thresholds.
+STEPS = 100
+#: Toxic examples that a language needs for a threshold of its own.
+LANGUAGE_EXAMPLES = 5
 
 
 def word_rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,33 +138,46 @@ def _step(model: Classifier, batch: list, toxic: np.ndarray, weight: np.ndarray,
     arrays["embeddings"][row] -= 0.05 * g / np.sqrt(seen["embeddings"][row])
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap between logits that tells the classes apart with the best F1."""
-    order = np.argsort(-logits)
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(toxic.sum(), 1))
-    at = int(f1.argmax())
-    ranked = logits[order]
-    return float((ranked[at] + ranked[min(at + 1, len(order) - 1)]) / 2)
+def train(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, np.ndarray], list[int]]:
+    """Model arrays and the ids of the documents they were fitted on; both empty without examples of both classes.
 
-
-def train(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, np.ndarray], float, dict[str, float]]:
-    """Model arrays, the threshold for all texts and the thresholds of languages with enough toxic examples."""
+    A quarter of the sample is left for calibration, in case there are no labels outside it.
+    """
     chosen = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
-    sample = (documents.select("doc_id", "text", lang.alias("lang")).where(F.length("text") <= TRAINING_CHARACTERS)
+    sample = (documents.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
               .join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", ignore_index=True).head(TRAINING_DOCUMENTS))
-    texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)
-    held = np.arange(len(texts)) % 4 == 0
-    if min((toxic[held] == k).sum() for k in (0, 1)) == 0 or len(np.unique(toxic[~held])) < 2:
-        return {}, 0.0, {}
-    model = fit([t for t, h in zip(texts, held) if not h], toxic[~held])
-    logits = model.logits([t for t, h in zip(texts, held) if h])
-    toxic, languages = toxic[held], sample["lang"].to_numpy()[held]
-    by_language = {name: best_threshold(logits[languages == name], toxic[languages == name])
-                   for name in set(languages) - {None} if (toxic[languages == name] == 1).sum() >= 5}
-    return {k: v.astype(np.float32) for k, v in model.arrays.items()}, best_threshold(logits, toxic), by_language
+    fitted = sample[np.unique(sample["doc_id"], return_inverse=True)[1] % 4 != 0]
+    toxic = fitted["toxic"].to_numpy(np.int64)
+    if len(np.unique(toxic)) < 2:
+        return {}, []
+    model = fit(fitted["text"].tolist(), toxic)
+    return {k: v.astype(np.float32) for k, v in model.arrays.items()}, fitted["doc_id"].unique().tolist()
+
+
+def best_thresholds(steps: DataFrame, *group: str) -> DataFrame:
+    """Per group, the ``threshold`` that tells the classes apart with the best F1, and its ``n_toxic`` and ``n_clean``.
+
+    ``steps`` counts toxic and clean examples by ``step``, the logit in whole
+    ``1 / STEPS``.  The threshold is the middle of the gap below the best step.
+    """
+    above, everything = Window.partitionBy(*group).orderBy(F.desc("step")), Window.partitionBy(*group)
+    f1 = 2 * F.sum("n_toxic").over(above) / (F.sum(F.col("n_toxic") + F.col("n_clean")).over(above) + F.sum("n_toxic").over(everything))
+    below = F.coalesce(F.lead("step").over(above) + 1, F.col("step"))
+    return (steps.groupBy(*group, "step").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+            .withColumns({"f1": f1, "middle": (F.col("step") + below) / (2 * STEPS)})
+            .groupBy(*group).agg(F.max_by("middle", F.struct("f1", "step")).alias("threshold"),
+                                 F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
+
+
+def calibration_steps(scored: DataFrame, labels: DataFrame, fitted: list[int]) -> DataFrame:
+    """``lang, step, n_toxic, n_clean`` of all labelled documents that the model was not fitted on."""
+    known = labels.sparkSession.createDataFrame([(i,) for i in fitted], "doc_id long")
+    examples = (labels.where("doc_id is not null and cast(toxic as int) in (0, 1)").groupBy("doc_id")
+                .agg(F.sum(F.col("toxic").cast("long")).alias("n_toxic"), F.sum(1 - F.col("toxic").cast("long")).alias("n_clean"))
+                .join(F.broadcast(known), "doc_id", "left_anti"))
+    return (scored.join(examples, "doc_id").groupBy("lang", F.floor(F.col("logit") * STEPS).alias("step"))
+            .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -167,25 +186,31 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); only its rows are
     learnt from.  A score of ``DECISION`` or more means toxic and depends on
     the text alone.  ``toxic_for_language`` applies the threshold calibrated
-    for the document's language, or the common one where a language had too
-    few examples.  Null and empty texts are scored as texts without words.
-    Without examples of both classes every score is 0.5.  An empty table
-    gives an empty result.
+    for the document's language, or the common one where a language has too
+    few examples.  All labelled documents that the model was not fitted on
+    calibrate the thresholds.  Null and empty texts are scored as texts
+    without words.  Without examples of both classes every score is 0.5.  An
+    empty table gives an empty result.
     """
-    arrays, threshold, by_language = train(documents, labels)
+    unknown = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.5).alias("score"), F.lit(False).alias("toxic_for_language"))
+    arrays, fitted = train(documents, labels)
+    if not arrays:
+        return unknown
     model = documents.sparkSession.sparkContext.broadcast(arrays)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            logits = Classifier(model.value).logits(texts).astype(np.float64) if model.value else np.zeros(len(texts))
+            logits = Classifier(model.value).logits(batch.column("text").to_pylist()).astype(np.float64)
             yield batch.drop_columns("text").append_column("logit", pa.array(logits, type=pa.float64()))
 
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
-    scored = documents.select("doc_id", lang.alias("lang"), "text").mapInArrow(score, "doc_id long, lang string, logit double")
-    middle = float(np.log(DECISION / (1 - DECISION))) if arrays else 0.0
-    limit: Column = F.lit(threshold)
-    for name, value in sorted(by_language.items()):
-        limit = F.when(F.col("lang") == name, value).otherwise(limit)
-    return scored.select("doc_id", (1 / (1 + F.exp(-(F.col("logit") - threshold + middle)))).alias("score"),
-                         ((F.col("logit") >= limit) & F.lit(bool(arrays))).alias("toxic_for_language"))
+    scored = stored(documents.select("doc_id", lang.alias("lang"), "text").mapInArrow(score, "doc_id long, lang string, logit double"), "toxicity-logits")
+    steps = stored(calibration_steps(scored, labels, fitted), "toxicity-steps")
+    common = best_thresholds(steps).first()
+    if not common or not common["n_toxic"] or not common["n_clean"]:
+        return unknown
+    by_language = best_thresholds(steps.where("lang is not null"), "lang").where(F.col("n_toxic") >= LANGUAGE_EXAMPLES).select("lang", "threshold")
+    middle = float(np.log(DECISION / (1 - DECISION)))
+    return scored.join(F.broadcast(by_language), "lang", "left").select(
+        "doc_id", (1 / (1 + F.exp(-(F.col("logit") - common["threshold"] + middle)))).alias("score"),
+        (F.col("logit") >= F.coalesce("threshold", F.lit(common["threshold"]))).alias("toxic_for_language"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewarden.llm import chat_format, queries
+from tablewarden.llm import chat_format, queries, toxicity
 from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.decontaminate import find_leaks
@@ -119,6 +119,20 @@ def test_toxicity_on_held_out_labels(spark):
     assert hits / (rows["predicted"] == 1).sum() > 0.85 and hits / (rows["toxic"] == 1).sum() > 0.6
 
 
+def test_labels_outside_the_sample_calibrate_a_rare_language(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 600)
+    # Made-up texts: in the rare language "vile" alone is harmless.
+    signs = {("en", 0): ["", ""], ("en", 1): ["vile", "vile awful"], ("xx", 0): ["vile"], ("xx", 1): ["vile awful"]}
+    rows = []
+    for i in range(2040):
+        lang, toxic = ("xx", int(i % 4 == 0)) if i >= 2000 else ("en", int(i % 5 == 0))
+        filler = [f"w{(i * 31 + k * 17) % 97}" for k in range(20)]
+        rows.append((i, " ".join([*filler[:10], signs[lang, toxic][i // 5 % len(signs[lang, toxic])], *filler[10:]]), lang, toxic))
+    table = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, toxic INT")
+    got = by_id(score_toxicity(table.drop("toxic"), table.select("doc_id", "toxic")), "toxic_for_language")
+    assert [got[i] for i in range(2000, 2040)] == [i % 4 == 0 for i in range(2000, 2040)]
+
+
 def test_toxicity_without_examples(spark, odd, empty):
     labels = spark.createDataFrame([(1, 0)], "doc_id LONG, toxic INT")
     assert set(by_id(score_toxicity(odd, labels), "score").values()) == {0.5}
