@@ -4,7 +4,7 @@ Items are partitioned by size.  For a partition, documents are read as
 overlapping segments about as long as its items, so an item's share of a
 segment stays high enough for MinHash: an item is a candidate where one of its
 minima is also a segment's minimum.  Segment minima are built from those of
-short blocks, once for all partitions.  Candidates are verified by exact
+short blocks, for one hash function at a time.  Candidates are verified by exact
 containment of the item's shingles in the whole document.
 """
 
@@ -22,8 +22,6 @@ from tablewarden.llm.hashing import PLAIN, Words, mixed, shingle_sets, slices
 
 #: Hash functions; a segment that holds 0.8 of an item of its size is missed with a chance below 2e-6.
 MINIMA = 64
-#: Shingles of the smallest segments' blocks.
-SMALLEST = 8
 #: Items that one pass over the documents looks for; more take further passes.
 ITEMS_PER_PASS = 20_000
 _FACTORS = (mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -37,7 +35,7 @@ class Items:
         self.ids, self.sets = ids, sets
         groups: dict[int, list[int]] = defaultdict(list)
         for i, s in enumerate(sets):
-            groups[SMALLEST << max(0, int(np.ceil(np.log2(len(s) / SMALLEST))))].append(i)
+            groups[1 << (len(s) - 1).bit_length()].append(i)
         #: By block size: for each hash function, quick filter, sorted minima and whose they are.
         self.partitions = {}
         for size, members in sorted(groups.items()):
@@ -53,12 +51,6 @@ def folded(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def _block_minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each hash function and block, the smallest value."""
-    values = folded(hashes)
-    return np.stack([np.minimum.reduceat(values * factor, starts) for factor in _FACTORS])
-
-
 def candidates(items: Items, hashes: np.ndarray, text: np.ndarray, n_texts: int) -> set[tuple[int, int]]:
     """(text, item) where a segment of the text and the item share a minimum."""
     found: set[tuple[int, int]] = set()
@@ -67,20 +59,23 @@ def candidates(items: Items, hashes: np.ndarray, text: np.ndarray, n_texts: int)
     # Blocks begin anew in each text; a text's last block may be shorter.
     first = np.searchsorted(text, np.arange(n_texts))
     within = np.arange(len(text)) - first[text]
-    starts = np.flatnonzero(within % SMALLEST == 0)
-    minima, owner, size = _block_minima(hashes, starts), text[starts], SMALLEST
-    for wanted, (probe, values, members) in items.partitions.items():
-        while size < wanted:  # join neighbouring blocks of a text
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            pairs = np.flatnonzero(place % 2 == 0)
-            minima, owner, size = np.minimum.reduceat(minima, pairs, axis=1), owner[pairs], 2 * size
-        segments = minima.copy()
-        same = owner[1:] == owner[:-1]
-        segments[:, :-1][:, same] = np.minimum(minima[:, :-1][:, same], minima[:, 1:][:, same])
-        for k in range(MINIMA):
-            for at in np.flatnonzero(probe[k, segments[k] & ((1 << _PROBE_BITS) - 1)]).tolist():
-                a, b = np.searchsorted(values[:, k], segments[k, at]), np.searchsorted(values[:, k], segments[k, at], "right")
-                found.update((int(owner[at]), int(i)) for i in members[a:b, k])
+    blocks, before = [], np.arange(len(text))
+    for size in items.partitions:
+        starts = np.flatnonzero(within % size == 0)
+        blocks.append((np.searchsorted(before, starts), text[starts]))
+        before = starts
+    values = folded(hashes)
+    for k, factor in enumerate(_FACTORS):
+        minima = values * factor
+        for (joined, owner), (probe, known, members) in zip(blocks, items.partitions.values()):
+            minima = np.minimum.reduceat(minima, joined)  # join neighbouring blocks of a text
+            same = owner[1:] == owner[:-1]
+            segments = minima.copy()
+            segments[:-1][same] = np.minimum(minima[:-1], minima[1:])[same]
+            at = np.flatnonzero(probe[k, segments & ((1 << _PROBE_BITS) - 1)])
+            a, b = (np.searchsorted(known[:, k], segments[at], side) for side in ("left", "right"))
+            for n in np.flatnonzero(a < b).tolist():
+                found.update((int(owner[at[n]]), int(i)) for i in members[a[n]:b[n], k])
     return found
 
 

@@ -9,7 +9,8 @@ import pytest
 from tablewarden.llm import bpe
 from tablewarden.llm.bpe import Encoder, FrequentLengths, default_tokenizer
 from tablewarden.llm.chat_format import parse, render_turn
-from tablewarden.llm.hashing import LOWER, Words, shingle_sets
+from tablewarden.llm.decontaminate import Items, candidates
+from tablewarden.llm.hashing import LOWER, PLAIN, Words, shingle_sets
 from tablewarden.llm.packing import best_fit, improve
 
 
@@ -51,6 +52,16 @@ def test_words_and_windows():
     assert [len(s) for s in shingle_sets(words, 4)] == [1, 0, 0, 1, 1]
 
 
+@pytest.mark.parametrize("length", [5, 6, 8, 12])
+def test_short_items_are_found_wherever_they_stand(length):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(3000)]
+    places = [i % (31 - length) for i in range(len(texts))]
+    items = [" ".join(t.split()[p:p + length]) for t, p in zip(texts, places)]
+    hashes, _, text = Words(texts, PLAIN).windows(5, short=True)
+    found = candidates(Items(list(range(len(items))), shingle_sets(Words(items, PLAIN), 5)), hashes, text, len(texts))
+    assert {(i, i) for i in range(len(texts))} <= found
+
+
 def test_turns_survive_markers_and_backslashes():
     rng = random.Random(5)
     parts = ["\\", "</s>", "[INST]", "[/INST]", "<s>", "a", "\n", "[TURN:", "]", "[/TURN]", "<<SYS>>", "\r\n"]
