@@ -2,12 +2,13 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame; its
 result is written and read again as the next stage's docs.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``.  Rows are dropped by their place in the
+files, so missing and repeated ids do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.bpe import default_tokenizer
@@ -29,15 +30,27 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
+def _row_key() -> Column:
+    """A key for each row of a table read from files, the same in every read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose keys are in ``row``."""
+    return docs.select(_row_key().alias("row"), F.struct(*docs.columns).alias("doc")).join(rows, "row", "left_anti").select("doc.*")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
     return _recounted(clean_documents(docs), docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_duplicates(docs, SIMILARITY).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies."""
+    groups = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"), SIMILARITY).select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(groups.join(docs.select(_row_key().alias("row"), "doc_id"), "row"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
+    return _without(docs, members.join(first, "row", "left_anti").select("row"))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +60,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_leaks(docs.select(_row_key().alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, leaks.select(F.col("doc_id").alias("row")).distinct())
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -186,3 +186,15 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).columns == docs.columns
     assert 0 < corpus_pipeline.run(spark, root).select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_drops_documents_with_missing_and_repeated_ids(spark, tmp_path):
+    other = STORY.replace("word", "other")
+    rows = [(7, STORY), (7, STORY), (3, STORY), (None, STORY), (None, other), (None, other), (7, STORY.replace("word", "third"))]
+    spark.createDataFrame(rows, "doc_id LONG, text STRING").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, other[:200])], "item_id LONG, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = {(r["doc_id"], r["text"]) for r in corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).collect()}
+    assert kept == {(3, STORY), (None, other), rows[-1]} and corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).count() == 3
+    clean = corpus_pipeline.benchmark_decontamination(spark, docs, str(tmp_path))
+    assert clean.count() == 5 and clean.where(F.col("text") == other).count() == 0
