@@ -100,25 +100,26 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``rules`` maps ``host/path`` beginnings to ``allow`` or ``block``; the
     longest that fits decides.  Other pages are decided by the models, and
     only they have a ``score``, which is 0 for null urls and urls without a
-    ``://``.  Without addresses ruled both ways all scores are 0 or one-sided
+    ``://``.  Rules read host and path; the models also read query and
+    fragment.  Without addresses ruled both ways all scores are 0 or one-sided
     and the threshold is what separates best.  Repeated rows are judged
     alike; an empty table gives an empty result; other columns are not read.
     """
     host, path = host_and_path("url")
     verdict = F.create_map(*(F.lit(x) for pair in sorted(rules.items()) for x in pair)) if rules else F.create_map().cast("map<string,string>")
+    address = F.concat("host", F.expr("substring(url, instr(url, '://') + 3 + length(host))"))
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(rules))
-    parsed = parsed.withColumn("ruled", F.element_at(verdict, F.col("rule")))
+    parsed = parsed.withColumn("ruled", F.element_at(verdict, F.col("rule"))).withColumn("address", address)
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
-    address = F.concat("host", "path")
     trains = {kind: F.sum(((F.col("ruled") == kind) & ~calibrates).cast("long")) for kind in ("allow", "block")}
-    counts = (parsed.where("host <> ''").select("ruled", "url", F.explode(_grams(address)).alias("gram"))
+    counts = (parsed.where("host <> ''").select("ruled", "url", F.explode(_grams(F.col("address"))).alias("gram"))
               .groupBy("gram").agg(*(F.coalesce(n, F.lit(0)).alias(kind) for kind, n in trains.items())))
     ratios = stored(log_ratios(stored(counts, "url-grams")), "url-ratios")
     if ratios.count() <= BROADCAST_GRAMS:
         ratios = F.broadcast(ratios)
 
     def scored(rows: DataFrame, keep: list[str]) -> DataFrame:
-        grams = rows.select(*keep, F.explode_outer(F.when(F.col("host") != "", _grams(address))).alias("gram"))
+        grams = rows.select(*keep, F.explode_outer(F.when(F.col("host") != "", _grams(F.col("address")))).alias("gram"))
         return grams.join(ratios, "gram", "left").groupBy(*keep).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
 
     threshold = _threshold(scored(parsed.where(F.col("ruled").isNotNull() & calibrates), ["page_id", "url", "host", "path", "ruled"]))

@@ -111,6 +111,15 @@ def test_character_models_follow_the_rules(spark):
     assert got[500] == "allow" and got[501] == "block"
 
 
+def test_character_models_read_the_query(spark):
+    rows = [(i, f"http://site.org/index.php?page=news{i}") for i in range(60)]
+    rows += [(100 + i, f"http://site.biz/index.php?page=casino{i}") for i in range(60)]
+    rows += [(500, "http://other.net/index.php?page=news7"), (501, "http://other.net/index.php?page=casino7")]
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, "page_id LONG, url STRING"),
+                                                         {"org/": "allow", "biz/": "block"}).collect()}
+    assert got[500] == "allow" and got[501] == "block"
+
+
 def test_toxicity_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, root)
