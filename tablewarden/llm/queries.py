@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.decontaminate import find_leaks
+from tablewarden.llm.language_id import identify_languages
 from tablewarden.llm.near_dedup import near_duplicates
 from tablewarden.llm.packing import pack, token_pieces
 from tablewarden.llm.quality_rules import judge_quality
@@ -16,6 +17,7 @@ from tablewarden.llm.token_counts import count_tokens
 from tablewarden.llm.token_files import read_token_files, write_token_files
 from tablewarden.llm.toxicity import DECISION, score_toxicity
 from tablewarden.llm.url_filter import judge_urls
+from tablewarden.llm.whitening import whiten
 
 #: Closes every document in token files and packed sequences.
 END_ID = 2
@@ -85,3 +87,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = score_toxicity(documents_of(spark, root), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"),
                          "toxic_for_language")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them; the rest is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    found = identify_languages(documents_of(spark, root).select("doc_id", "text", "lang"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), F.col("similarity").alias("score"),
+                        (F.col("lang") == F.col("nearest")).alias("accepted"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading components of every embedding, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
