@@ -31,6 +31,8 @@ SCHEMAS: dict[str, str] = {
     "write_requests": ("request_id BIGINT, ts TIMESTAMP, actor STRING, op STRING, "
                        "target STRUCT<fio: STRING, dept_no: INT, position: STRING>, "
                        f"set_columns ARRAY<STRING>, new_row STRUCT<{ROW_STRUCT}>"),
+    "request_batches": "request_id BIGINT, batch_id BIGINT",
+    "login_requests": "request_no BIGINT, login_name STRING, fio STRING",
     "row_changes": ("change_id BIGINT, ts TIMESTAMP, actor STRING, op STRING, "
                     f"before STRUCT<{ROW_STRUCT}>, after STRUCT<{ROW_STRUCT}>"),
 }

@@ -51,6 +51,8 @@ def base_tables() -> dict[str, list]:
         "grants": list(BASE_GRANTS),
         "appointment_feed": [],
         "write_requests": [],
+        "request_batches": [],
+        "login_requests": [],
         "row_changes": [],
     }
 
