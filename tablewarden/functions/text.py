@@ -7,10 +7,17 @@ JSON round trips are avoided on purpose: they turn ``0.60`` into ``0.6``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Lets executors run the functions below without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def as_text(col: Column | str) -> Column:
@@ -61,3 +68,13 @@ def stable_token(cols: Sequence[Column | str], modulus: int, seed: int = 0) -> C
     """
     exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.pmod(F.xxhash64(F.lit(seed), *exprs), F.lit(modulus))
+
+
+def _composed(names: pd.Series) -> pd.Series:
+    return names.str.normalize("NFC")
+
+
+def spelling(name: Column) -> Column:
+    """What stays of a name apart from case, spaces and the form of its letters: equal for names spelt alike."""
+    composed = F.pandas_udf(_composed, StringType())(name)
+    return F.regexp_replace(F.trim(F.lower(composed)), " +", " ")

@@ -363,14 +363,20 @@ def effective_privileges(grants: DataFrame, auth_user: DataFrame, memberships: D
             .select("login_name", "object", "action", "column_name").distinct())
 
 
-def principal_privileges(grants: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
-    """The effective privileges of one login (a login needs no auth_user row)."""
+def principal_privileges(grants: DataFrame, auth_user: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
+    """The effective privileges of one login.
+
+    A login that neither ``auth_user`` nor ``memberships`` knows has none, not
+    even those that everyone has.
+    """
+    known = auth_user.select("login_name").unionByName(memberships.select("login_name")).where(F.col("login_name") == login)
     pairs = (memberships.where(F.col("login_name") == F.lit(login))
              .select(F.col("role").alias("grantee"))
              .unionByName(grants.sparkSession.createDataFrame([(PUBLIC,), (login,)], "grantee STRING"))
              .distinct())
     return (F.broadcast(pairs).join(privilege_tuples(grants), "grantee")
-            .select(F.lit(login).alias("login_name"), "object", "action", "column_name").distinct())
+            .select(F.lit(login).alias("login_name"), "object", "action", "column_name").distinct()
+            .join(known.distinct(), "login_name", "left_semi"))
 
 
 def readable_columns(grants: DataFrame, auth_user: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
@@ -383,8 +389,7 @@ def readable_columns(grants: DataFrame, auth_user: DataFrame, memberships: DataF
     if login == OWNER:
         rows = [(t, c) for t, cols in TABLE_COLUMNS.items() for c in cols]
         return spark.createDataFrame(rows, "table_name STRING, column_name STRING")
-    known = auth_user.select("login_name").unionByName(memberships.select("login_name")).where(F.col("login_name") == login)
-    privs = principal_privileges(grants, memberships, login).join(known.distinct(), "login_name", "left_semi")
+    privs = principal_privileges(grants, auth_user, memberships, login)
     usage = privs.where((F.col("object") == SCHEMA_OBJECT) & (F.col("action") == "usage")).select("login_name")
     return (privs.where((F.col("action") == "select") & F.col("object").isin(*TABLE_COLUMNS))
             .join(usage.distinct(), "login_name", "left_semi")

@@ -161,15 +161,15 @@ def _last(cond: Column | None = None) -> Column:
     return F.max(s if cond is None else F.when(cond, s))
 
 
-def table_as_of(snapshot: DataFrame, changes: DataFrame, as_of: dt.datetime, key: Sequence[str],
+def table_as_of(snapshot: DataFrame, changes: DataFrame, as_of: dt.datetime | None, key: Sequence[str],
                 fields: Sequence[str], id_col: str = "seq") -> DataFrame:
-    """The table as it stood at ``as_of``: snapshot overlaid with the last change per key.
+    """The table as it stood at ``as_of``, or after all changes: snapshot overlaid with the last change per key.
 
     Changes up to ``as_of`` are reduced to the latest touch per key (a
     partial aggregate, so a key changed very often costs one row per task);
     untouched snapshot rows keep their id, rebuilt rows get a null id.
     """
-    ch = distinct_changes(changes.where(F.col("ts") <= F.lit(as_of)))
+    ch = distinct_changes(changes if as_of is None else changes.where(F.col("ts") <= F.lit(as_of)))
     last = _touches(ch, key, fields).groupBy(*key).agg(_last().alias("l"))
     untouched = snapshot.join(last.select(*key), list(key), "left_anti")
     rebuilt = (last.where(F.col("l.present"))
@@ -196,7 +196,11 @@ def change_capture(snapshot: DataFrame, changes: DataFrame, t1: dt.datetime, t2:
     a_row = (F.when(F.col("a").isNotNull(), F.when(F.col("a.present"), F.col("a.image")))
              .otherwise(F.col("s")))
     b_row = F.when(F.col("b.present"), F.col("b.image"))
-    states = joined.select(*key, a_row.alias("before"), b_row.alias("after"))
+    return _corrections(joined.select(*key, a_row.alias("before"), b_row.alias("after")), key, fields)
+
+
+def _corrections(states: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """What turns each key's row ``before`` into ``after``: key, ``op`` and both rows, where they differ."""
     diff = F.lit(False)
     for f in fields:
         diff = diff | differs(F.col(f"before.{f}"), F.col(f"after.{f}"))
@@ -207,6 +211,24 @@ def change_capture(snapshot: DataFrame, changes: DataFrame, t1: dt.datetime, t2:
             .select(*key, op.alias("op"), "before", "after"))
 
 
+def undo_changes(snapshot: DataFrame, changes: DataFrame, undone: DataFrame, key: Sequence[str],
+                 fields: Sequence[str]) -> DataFrame:
+    """The corrections that take the changes ``undone`` (``change_id``) back out of the latest state, as in :func:`change_capture`.
+
+    Only keys that such a change touched can differ.  Each gets the row that
+    its last other change left, or that of the snapshot.
+    """
+    touches = _touches(distinct_changes(changes), key, fields).join(
+        undone.select("change_id", F.lit(True).alias("undone")).distinct(), "change_id", "left")
+    stays = F.col("undone").isNull()
+    per_key = (touches.groupBy(*key).agg(_last().alias("a"), _last(stays).alias("b"), F.bool_or(~stays).alias("undone"))
+               .where("undone"))
+    snap = snapshot.select(*key, F.struct(*[F.col(f) for f in fields]).alias("s"))
+    after = F.when(F.col("b").isNull(), F.col("s")).when(F.col("b.present"), F.col("b.image"))
+    return _corrections(per_key.join(snap, list(key), "left").select(
+        *key, F.when(F.col("a.present"), F.col("a.image")).alias("before"), after.alias("after")), key, fields)
+
+
 # ---------------------------------------------------------------------------
 # Every state of every key
 # ---------------------------------------------------------------------------

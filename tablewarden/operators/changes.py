@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..config import checkpoint_root
 from ..functions.joins import anti_join, semi_join
 from ..functions.text import any_null
+from .links import linked_groups
 
 COMMIT_MARKER = "_BATCH_COMMITTED"
 
@@ -112,20 +113,25 @@ def merge_first_wins(current: DataFrame, batch: DataFrame, key: Sequence[str], o
     return inserted, skipped
 
 
-# Pending rows of a multi-key insert that one task settles.
-CHAIN_ROWS = 100_000
-
-
-def _first_wins_in_order(pending: DataFrame, keys: Sequence[Sequence[str]], order_col: str) -> DataFrame:
-    """Rows that share no key with an earlier accepted row, decided one after the other."""
+def _first_wins_by_group(pending: DataFrame, keys: Sequence[Sequence[str]], order_col: str) -> DataFrame:
+    """Rows that share no key with an earlier accepted row, decided one after the other within each linked group."""
     keys = [list(k) for k in keys]
+    links = None
+    for k in keys:
+        filled = pending.where(~any_null(k))
+        pairs = filled.join(filled.groupBy(*k).agg(F.min(order_col).alias("b")), k).select(F.col(order_col).alias("a"), "b")
+        links = pairs if links is None else links.unionByName(pairs)
+    groups = linked_groups(links).withColumnRenamed("member", order_col)
+    grouped = pending.join(groups, order_col, "left").withColumn("leader", F.coalesce("leader", order_col))
 
     def walk(batches):
-        taken = [set() for _ in keys]
+        leader, taken = None, []
         for batch in batches:
             columns = {c: batch.column(c).to_pylist() for k in keys for c in k}
             kept = []
-            for i in range(batch.num_rows):
+            for i, group in enumerate(batch.column("leader").to_pylist()):
+                if group != leader:
+                    leader, taken = group, [set() for _ in keys]
                 values = [tuple(columns[c][i] for c in k) for k in keys]
                 known = [v for v in zip(taken, values) if None not in v[1]]
                 kept.append(not any(v in seen for seen, v in known))
@@ -134,7 +140,8 @@ def _first_wins_in_order(pending: DataFrame, keys: Sequence[Sequence[str]], orde
                         seen.add(v)
             yield batch.filter(pa.array(kept, type=pa.bool_()))
 
-    return pending.coalesce(1).sortWithinPartitions(order_col).mapInArrow(walk, pending.schema)
+    return (grouped.repartition(F.xxhash64("leader")).sortWithinPartitions("leader", order_col)
+            .mapInArrow(walk, grouped.schema).select(*pending.columns))
 
 
 def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Sequence[str]],
@@ -146,10 +153,10 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
     on every one of its keys among the rows still pending is accepted, the
     pending rows sharing a key with an accepted row are rejected, and the
     rest wait for the next round.  A row rejected on one key therefore never
-    blocks a later row on another key.  Each round is a few aggregates and
-    joins and ends in a checkpoint.  Every round accepts at least the earliest
-    pending row; once no more than ``CHAIN_ROWS`` wait, as in a long chain of
-    conflicts, one task walks through them in order.
+    blocks a later row on another key.  A key that very many rows ask for is
+    settled in the first rounds.  Once a round settles less than half of the
+    rows, long chains of conflicts are left; each group of linked rows is then
+    walked through in order, all groups in parallel.
     """
     checkpoint_root(batch.sparkSession)
     pending = batch
@@ -157,25 +164,24 @@ def insert_if_absent_any(target: DataFrame, batch: DataFrame, keys: Sequence[Seq
         present = target.select(*k).where(~any_null(k)).distinct()
         pending = pending.join(present, list(k), "left_anti").select(*batch.columns)
     pending = pending.checkpoint()
-    accepted = None
-    while True:
-        if pending.count() <= CHAIN_ROWS:
-            last = _first_wins_in_order(pending, keys, order_col)
-            return last if accepted is None else accepted.unionByName(last)
-        firsts = pending
+    accepted, waiting = pending.limit(0), pending.count()
+    while waiting:
+        firsts, first_all = pending, F.lit(True)
         for i, k in enumerate(keys):
             mins = pending.where(~any_null(k)).groupBy(*k).agg(F.min(order_col).alias(f"_m{i}"))
             firsts = firsts.join(mins, list(k), "left")
-        first_all = F.lit(True)
-        for i in range(len(keys)):
             first_all = first_all & F.coalesce(F.col(f"_m{i}") == F.col(order_col), F.lit(True))
         now = firsts.where(first_all).select(*batch.columns).checkpoint()
-        accepted = now if accepted is None else accepted.unionByName(now)
+        accepted = accepted.unionByName(now)
         rest = anti_join(pending, now.select(order_col), [order_col])
         for k in keys:
             taken = now.select(*k).where(~any_null(k)).distinct()
             rest = rest.join(taken, list(k), "left_anti").select(*batch.columns)
         pending = rest.checkpoint()
+        before, waiting = waiting, pending.count()
+        if 2 * waiting > before:
+            return accepted.unionByName(_first_wins_by_group(pending, keys, order_col))
+    return accepted
 
 
 # ---------------------------------------------------------------------------

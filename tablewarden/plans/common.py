@@ -7,6 +7,8 @@ what the matching job returns; the test suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,33 +37,35 @@ def current_employment(t: Tables, columns: list[str] | None = None) -> DataFrame
     return current_rows(t.employment, REQUIRED_FOR_CURRENT, EMPLOYMENT_KEY, "seq", columns)
 
 
-def example_head(t: Tables, cur: DataFrame | None = None) -> str:
-    """The head login whose departments hold the most appointment rows.
+def _most_rows(logins: DataFrame) -> str:
+    """The ``login_name`` with the largest sum of ``n`` (ties: smaller name), empty if there is none."""
+    top = logins.groupBy("login_name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "login_name").first()
+    return top["login_name"] if top else ""
 
-    Rows of the raw snapshot are counted per department (a two-column
-    partial aggregate, no dedup), ties going to the smaller login name; the
-    single top row is brought to the driver.
-    """
-    heads = (t.memberships.where(F.col("role") == ROLE_HEAD).select("login_name").distinct()
-             .join(t.auth_user, "login_name"))
-    depts = (t.departments.join(heads.withColumnRenamed("fio", "head_fio"), "head_fio")
-             .select("login_name", "dept_name", "dept_no").distinct())
-    rows = t.employment.groupBy("dept_name", "dept_no").agg(F.count(F.lit(1)).alias("k"))
-    load = (depts.join(rows, ["dept_name", "dept_no"], "left")
-            .groupBy("login_name").agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n")))
-    row = load.orderBy(F.col("n").desc(), F.col("login_name")).first()
-    return row["login_name"] if row else ""
-
-
-def example_employee(t: Tables, cur: DataFrame | None = None) -> str:
-    """The employee-only login with the most appointment rows (ties: smaller name)."""
-    roles = access.login_roles(t.memberships).where(F.col("is_employee") & ~F.col("is_head"))
-    people = roles.join(t.auth_user, "login_name").select("login_name", "fio")
-    rows = t.employment.groupBy("fio").agg(F.count(F.lit(1)).alias("k"))
-    load = (people.join(rows, "fio", "left")
-            .groupBy("login_name").agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n")))
-    row = load.orderBy(F.col("n").desc(), F.col("login_name")).first()
-    return row["login_name"] if row else ""
+
+def example_head(t: Tables) -> str:
+    """The head login whose departments hold the most current appointments."""
+    heads = access.login_roles(t.memberships).where("is_head").join(t.auth_user, "login_name")
+    held = current_employment(t, ["dept_name"]).groupBy("dept_name", "dept_no").agg(F.count("*").alias("n"))
+    headed = t.departments.select("dept_name", "dept_no", F.col("head_fio").alias("fio")).distinct()
+    return _most_rows(heads.join(headed.join(held, ["dept_name", "dept_no"]), "fio"))
+
+
+def example_employee(t: Tables) -> str:
+    """The employee-only login with the most current appointments."""
+    people = access.login_roles(t.memberships).where("is_employee and not is_head").join(t.auth_user, "login_name")
+    return _most_rows(people.join(current_employment(t, []).groupBy("fio").agg(F.count("*").alias("n")), "fio"))
+
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def change_period(t: Tables) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """The middle (rounded down to a microsecond) and the end of the recorded changes."""
+    first, last = t.row_changes.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    if first is None:
+        return None, None
+    return _EPOCH + dt.timedelta(microseconds=(first + last) // 2), _EPOCH + dt.timedelta(microseconds=last)
 
 
 def principal(t: Tables, login: str) -> access.Principal:
@@ -83,9 +87,9 @@ head_logins AS (
   SELECT DISTINCT m.login_name, a.fio FROM memberships m JOIN auth_user a USING (login_name)
   WHERE m.role = '{ROLE_HEAD}'),
 head_load AS (
-  SELECT h.login_name, count(c.seq) AS n FROM head_logins h
+  SELECT h.login_name, count(*) AS n FROM head_logins h
   JOIN (SELECT DISTINCT dept_name, dept_no, head_fio FROM departments) d ON d.head_fio = h.fio
-  LEFT JOIN employment c ON c.dept_name = d.dept_name AND c.dept_no = d.dept_no
+  JOIN cur c ON c.dept_name = d.dept_name AND c.dept_no = d.dept_no
   GROUP BY h.login_name),
 p AS (SELECT login_name FROM head_load ORDER BY n DESC, login_name LIMIT 1)"""
 
@@ -95,10 +99,13 @@ emp_logins AS (
     SELECT login_name FROM memberships GROUP BY login_name
     HAVING bool_or(role = '{ROLE_EMPLOYEE}') AND NOT bool_or(role = '{ROLE_HEAD}')) r USING (login_name)),
 emp_load AS (
-  SELECT e.login_name, count(c.seq) AS n FROM emp_logins e LEFT JOIN employment c ON c.fio = e.fio
+  SELECT e.login_name, count(*) AS n FROM emp_logins e JOIN cur c ON c.fio = e.fio
   GROUP BY e.login_name),
 p AS (SELECT login_name FROM emp_load ORDER BY n DESC, login_name LIMIT 1)"""
 
+CHANGES_MIDDLE_SQL = "(SELECT make_timestamptz((epoch_us(min(ts)) + epoch_us(max(ts))) // 2) FROM row_changes)"
+CHANGES_END_SQL = "(SELECT max(ts) FROM row_changes)"
+
 # Given a CTE ``p`` naming the principal: its person, roles and visible rows.
 PRINCIPAL_SQL = f"""me AS (SELECT a.fio FROM auth_user a JOIN p USING (login_name)),
 prole AS (

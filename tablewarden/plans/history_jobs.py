@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import run_folder
 from ..operators import audit
 from ..sources.catalog import ROW_COLUMNS
-from .common import CURRENT_SQL, current_employment, tables
+from .common import CHANGES_END_SQL, CHANGES_MIDDLE_SQL, CURRENT_SQL, change_period, current_employment, tables
 from .hr import EMPLOYMENT_KEY
 from ..functions.time import utc_date
 
@@ -126,23 +126,12 @@ SELECT change_id, ts, actor, op, "before", "after", CAST(ts AS DATE) AS change_d
 
 # --- point in time -------------------------------------------------------------
 
-def _fraction_of_period(changes: DataFrame, num: int, den: int) -> dt.datetime:
-    row = changes.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
-    lo, hi = row["lo"] or 0, row["hi"] or 0
-    micros = ((den - num) * lo + num * hi) // den
-    return dt.datetime.fromtimestamp(micros // 1_000_000, tz=dt.timezone.utc)
-
-
-def _fraction_sql(num: int, den: int) -> str:
-    return (f"(SELECT to_timestamp((({den - num} * epoch_us(min(ts)) + {num} * epoch_us(max(ts))) // {den})"
-            f" // 1000000) FROM row_changes)")
-
-
 def table_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Employment as it stood at ``as_of`` (default: mid-way through the changes)."""
     t = tables(spark, root)
+    as_of = as_of or change_period(t)[0]
     if as_of is None:
-        as_of = _fraction_of_period(t.row_changes, 1, 2)
+        return current_employment(t)
     return audit.table_as_of(current_employment(t), t.row_changes, as_of, EMPLOYMENT_KEY, ROW_COLUMNS)
 
 
@@ -166,22 +155,21 @@ def _as_of_sql(name: str, when: str) -> str:
   FROM {name}_last WHERE present)"""
 
 
-TABLE_AS_OF_SQL = f"WITH {CURRENT_SQL}, {_as_of_sql('pit', _fraction_sql(1, 2))} SELECT * FROM pit"
+TABLE_AS_OF_SQL = f"WITH {CURRENT_SQL}, {_as_of_sql('pit', CHANGES_MIDDLE_SQL)} SELECT * FROM pit"
 
 
 def change_capture(spark: SparkSession, root: str, t1: dt.datetime | None = None,
                    t2: dt.datetime | None = None) -> DataFrame:
-    """Row-level changes between two times (default: the thirds of the change period)."""
+    """Row-level changes between two times (default: the second half of the change period)."""
     t = tables(spark, root)
-    if t1 is None:
-        t1 = _fraction_of_period(t.row_changes, 1, 3)
-    if t2 is None:
-        t2 = _fraction_of_period(t.row_changes, 2, 3)
+    if t1 is None or t2 is None:
+        middle, end = (at or dt.datetime.now(dt.timezone.utc) for at in change_period(t))
+        t1, t2 = t1 or middle, t2 or end
     return audit.change_capture(current_employment(t), t.row_changes, t1, t2, EMPLOYMENT_KEY, ROW_COLUMNS)
 
 
 _ROW = "{fio: %s.fio, dept_name: %s.dept_name, dept_no: %s.dept_no, share: %s.share, position: %s.position, descriptor: %s.descriptor}"
-CHANGE_CAPTURE_SQL = f"""WITH {CURRENT_SQL}, {_as_of_sql('sa', _fraction_sql(1, 3))}, {_as_of_sql('sb', _fraction_sql(2, 3))}
+CHANGE_CAPTURE_SQL = f"""WITH {CURRENT_SQL}, {_as_of_sql('sa', CHANGES_MIDDLE_SQL)}, {_as_of_sql('sb', CHANGES_END_SQL)}
 SELECT coalesce(b.fio, a.fio) AS fio, coalesce(b.dept_no, a.dept_no) AS dept_no,
   coalesce(b.position, a.position) AS position,
   CASE WHEN a.ex IS NULL THEN 'insert' WHEN b.ex IS NULL THEN 'delete' ELSE 'update' END AS op,

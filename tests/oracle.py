@@ -17,6 +17,8 @@ def _norm(v):
         return v
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral_value() else v.quantize(Decimal("0.01")) if abs(v.as_tuple().exponent) <= 2 else v
+    if isinstance(v, float):
+        return round(v, 9)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
