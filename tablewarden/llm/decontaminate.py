@@ -81,18 +81,24 @@ def candidates(items: Items, hashes: np.ndarray, text: np.ndarray, n_texts: int)
 
 def _search(ids: list, texts: list[str], shingle_words: int, containment: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(ids, shingle_sets(Words(texts, PLAIN), shingle_words))
+        # An item of fewer words than a shingle is one shingle of its own length.
+        lengths = np.minimum(np.diff(Words(texts, PLAIN).first), shingle_words)
+        groups = {}
+        for length in np.unique(lengths).tolist():
+            members = np.flatnonzero(lengths == length).tolist()
+            groups[length] = Items([ids[i] for i in members], shingle_sets(Words([texts[i] for i in members], PLAIN), length))
         for batch in batches:
             doc_ids, bodies = batch.column(0), batch.column(1).to_pylist()
             for part in slices(bodies):
-                hashes, _, text = Words(bodies[part], PLAIN).windows(shingle_words, short=True)
-                rows = []
-                for i, item in sorted(candidates(items, hashes, text, len(bodies[part]))):
-                    wanted = items.sets[item]
-                    a, b = np.searchsorted(text, [i, i + 1])
-                    shared = int(np.isin(wanted, hashes[a:b]).sum())
-                    if shared >= containment * len(wanted):
-                        rows.append((doc_ids[part.start + i].as_py(), ids[item], shared, len(wanted)))
+                words, rows = Words(bodies[part], PLAIN), []
+                for length, items in groups.items():
+                    hashes, _, text = words.windows(length)
+                    for i, item in sorted(candidates(items, hashes, text, len(bodies[part]))):
+                        wanted = items.sets[item]
+                        a, b = np.searchsorted(text, [i, i + 1])
+                        shared = int(np.isin(wanted, hashes[a:b]).sum())
+                        if shared >= containment * len(wanted):
+                            rows.append((doc_ids[part.start + i].as_py(), items.ids[item], shared, len(wanted)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in zip(*rows)],
                                                      names=["doc_id", "item_id", "n_shared", "n_shingles"])
@@ -106,7 +112,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, containment: float = 0.8,
     ``n_shared`` of the item's ``n_shingles`` word shingles occur in the
     document; case and ASCII punctuation do not count.  ``items`` has
     ``item_id`` and ``text``; items without words match nothing, and an item
-    with fewer words than a shingle matches only a text of just these words.
+    with fewer words than a shingle matches wherever just these words stand.
     Null and empty texts hold nothing.  Repeated rows are reported each.
     Without items or documents the result is empty.
     """

@@ -72,6 +72,26 @@ def test_leaks(spark, odd, empty):
     assert find_leaks(empty, items).count() == find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_leaks_match_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    texts = {i: " ".join(f"w{k}" for k in rng.integers(0, 40, rng.integers(0, 120))) for i in range(150)}
+    items = {n: " ".join(texts[n % 150].split()[3:3 + n % 13]) for n in range(300)}
+
+    def shingles(text, length):
+        words = text.split()
+        return {tuple(words[k:k + length]) for k in range(len(words) - length + 1)}
+
+    want = set()
+    for n, item in items.items():
+        length = min(5, len(item.split()))
+        wanted = shingles(item, length) if length else set()
+        want |= {(i, n, len(wanted & shingles(t, length)), len(wanted)) for i, t in texts.items()
+                 if wanted and len(wanted & shingles(t, length)) >= 0.8 * len(wanted)}
+    found = find_leaks(spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING"),
+                       spark.createDataFrame(list(items.items()), "item_id LONG, text STRING"))
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_quality(spark, odd, empty):
     got = by_id(judge_quality(odd), "n_words", "n_dup_lines", "n_repeat_words", "kept")
     assert got[1] == (60, 0, 0, True) and got[4] == got[5] == (0, 0, 0, False) and got[10] == (50_000, 0, 50_000, False)
