@@ -1,6 +1,7 @@
 """Hand-worked expected results on the small example tables."""
 
 import os
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -397,3 +398,23 @@ def test_interrupted_publication_can_be_repeated(spark, tmp_path):
     (tmp_path / "_PUBLISHED" / "_temporary").mkdir(parents=True)
     root = write_tables(spark, t)
     assert change_jobs.guarded_change_batch(spark, root, str(tmp_path)).collect()[0]["outcome"] == "applied"
+
+
+def test_many_inserts_for_one_person_fold_once_per_key_and_share(spark, monkeypatch):
+    from tablewarden.operators import sequential
+
+    made = random.Random(2)
+    asked = [(n, "Ola Berg", made.choice([3, 5]), made.choice([WELDER, RIGGER, PAINTER, "Lead"]), made.choice([10, 25, 60]), 150)
+             for n in range(3000)]
+    held, total, want = {(3, WELDER)}, 50, {}
+    for n, _, dept_no, position, share, limit in asked:
+        want[n] = "duplicate_key" if (dept_no, position) in held else "quota_exceeded" if total + share > limit else "applied"
+        if want[n] == "applied":
+            held.add((dept_no, position))
+            total += share
+    seen, fold = [], sequential.fold_sorted
+    monkeypatch.setattr(sequential, "fold_sorted", lambda df, *rest: seen.append(df.count()) or fold(df, *rest))
+    candidates = spark.createDataFrame(asked, "request_id LONG, fio STRING, dept_no INT, position STRING, share_h LONG, limit_h LONG")
+    state = spark.createDataFrame([("Ola Berg", 3, WELDER, 50)], "fio STRING, dept_no INT, position STRING, share_h LONG")
+    assert {r["request_id"]: r["outcome"] for r in sequential.insert_fold(candidates, state).collect()} == want
+    assert len(set(want.values())) == 3 and seen[0] <= 25
