@@ -363,6 +363,16 @@ def effective_privileges(grants: DataFrame, auth_user: DataFrame, memberships: D
             .select("login_name", "object", "action", "column_name").distinct())
 
 
+def actors(grants: DataFrame, auth_user: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Every login as ``actor``, with its person (``actor_fio``) and a summary of its privileges.
+
+    Requests join this once; an actor who made a large part of them all is
+    split by adaptive execution.
+    """
+    return (auth_user.select("login_name", F.col("fio").alias("actor_fio"))
+            .join(privilege_summary(grants, auth_user, memberships), "login_name", "left").withColumnRenamed("login_name", "actor"))
+
+
 def principal_privileges(grants: DataFrame, auth_user: DataFrame, memberships: DataFrame, login: str) -> DataFrame:
     """The effective privileges of one login.
 
