@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import run_folder
-from ..operators import audit
+from ..operators import audit, states
 from ..sources.catalog import ROW_COLUMNS
 from .common import CHANGES_END_SQL, CHANGES_MIDDLE_SQL, CURRENT_SQL, change_period, current_employment, tables
 from .hr import EMPLOYMENT_KEY
@@ -126,15 +126,28 @@ SELECT change_id, ts, actor, op, "before", "after", CAST(ts AS DATE) AS change_d
 
 # --- point in time -------------------------------------------------------------
 
-def table_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Employment as it stood at ``as_of`` (default: mid-way through the changes)."""
+def table_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None, archive_path: str | None = None,
+                states_path: str | None = None) -> DataFrame:
+    """Employment as it stood at ``as_of`` (default: mid-way through the changes).
+
+    With an archive of the changes and states stored by :func:`store_state`,
+    only the days since the nearest stored state are read.
+    """
     t = tables(spark, root)
     as_of = as_of or change_period(t)[0]
     if as_of is None:
         return current_employment(t)
+    if archive_path and states_path:
+        state = states.state_as_of(current_employment(t), read_archive(spark, archive_path), states_path, as_of, EMPLOYMENT_KEY, ROW_COLUMNS)
+        return states.state_rows(state, ROW_COLUMNS)
     return audit.table_as_of(current_employment(t), t.row_changes, as_of, EMPLOYMENT_KEY, ROW_COLUMNS)
 
 
+def store_state(spark: SparkSession, root: str, archive_path: str, states_path: str, day: dt.date) -> None:
+    """Store employment as it stood at the beginning of ``day``, so that :func:`table_as_of` can start there."""
+    states.store_state(current_employment(tables(spark, root)), read_archive(spark, archive_path), states_path, day, EMPLOYMENT_KEY, ROW_COLUMNS)
+
+
 def _as_of_sql(name: str, when: str) -> str:
     same = " AND ".join(f'c."after".{k} IS NOT DISTINCT FROM c."before".{k}' for k in EMPLOYMENT_KEY)
     key_before = ", ".join(f'c."before".{k} AS {k}' for k in EMPLOYMENT_KEY)

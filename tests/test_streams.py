@@ -5,6 +5,7 @@ some rows in a later file, and runs each stream twice from the same
 checkpoint: once over the first files, once after the rest arrive.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -69,20 +70,41 @@ def test_stream_archive_equals_batch(spark, odd_root, work):
     assert got == want
 
 
-def test_stream_current_state_equals_latest_as_of(spark, odd_root, work):
-    from tablewarden.plans.common import current_employment, tables
+@pytest.mark.parametrize("merge_batches", [2, 20])
+def test_stream_current_state_equals_latest_as_of(spark, odd_root, work, merge_batches):
+    from tablewarden.plans.hr import EMPLOYMENT_KEY
     from tablewarden.sources.catalog import ROW_COLUMNS
     from tablewarden.streaming import changes as streams
 
     staged, files = _stage(spark, odd_root, "row_changes", "change_id")
-    ups, ck = os.path.join(work, "upserts"), os.path.join(work, "ck")
-    _run_twice(files, staged, lambda: stream_jobs.run_state_stream(spark, staged, ups, ck, True, 1))
-    t = tables(spark, odd_root)
-    got = normalise(streams.current_state(spark, current_employment(t), ups, ["fio", "dept_no", "position"],
-                                          ROW_COLUMNS).collect())
+    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    _run_twice(files, staged, lambda: stream_jobs.run_state_stream(spark, odd_root, staged, table, ck, True, 1, merge_batches))
+    got = normalise(streams.current_state(spark, table, EMPLOYMENT_KEY, ROW_COLUMNS).collect())
     latest = scan(spark, odd_root, "row_changes").agg(F.max("ts")).first()[0]
     want = normalise(history_jobs.table_as_of(spark, odd_root, latest).collect())
     assert got == want
+    assert spark.read.parquet(os.path.join(table, "versions")).count() == (3 if merge_batches == 2 else 1)
+
+
+def test_rebuild_from_stored_states(spark, odd_root, work):
+    archive, states = os.path.join(work, "archive"), os.path.join(work, "states")
+    changes = scan(spark, odd_root, "row_changes")
+    history_jobs.archive_changes(spark, changes.where("change_id % 50 <> 0"), archive)
+    for month in (3, 4):
+        history_jobs.store_state(spark, odd_root, archive, states, dt.date(2026, month, 1))
+
+    def rebuilt(*at):
+        return history_jobs.table_as_of(spark, odd_root, dt.datetime(*at, tzinfo=dt.timezone.utc), archive, states)
+
+    plan = rebuilt(2026, 4, 20)._jdf.queryExecution().toString()
+    assert "2026-04-01" in plan and "employment.parquet" not in plan
+    history_jobs.archive_changes(spark, changes, archive)  # late ones: the stored states no longer know all
+    for at in [(2026, 2, 3), (2026, 4, 1), (2026, 4, 20, 7)]:
+        want = history_jobs.table_as_of(spark, odd_root, dt.datetime(*at, tzinfo=dt.timezone.utc))
+        assert normalise(rebuilt(*at).collect()) == normalise(want.collect())
+    history_jobs.store_state(spark, odd_root, archive, states, dt.date(2026, 4, 10))
+    want = history_jobs.table_as_of(spark, odd_root, dt.datetime(2026, 5, 5, tzinfo=dt.timezone.utc))
+    assert normalise(rebuilt(2026, 5, 5).collect()) == normalise(want.collect())
 
 
 def test_stream_quota_equals_batch(spark, odd_root, work):
