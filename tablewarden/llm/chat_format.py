@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 #: Markers around a turn. Other roles are named in their opening marker.
 MARKERS = {"user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>"), "system": ("<<SYS>>", "<</SYS>>")}
 OTHER = ("[TURN:{}]", "[/TURN]")
-_CONTROL = re.compile(r"(\\*)(\[/?INST\]|</?s>|<</?SYS>>|\[/TURN\]|\[TURN:|$(?![\s\S]))")
+#: A match begins with the first backslash of a run, so long runs are read once.
+_CONTROL = re.compile(r"(?<!\\)(\\*)(\[/?INST\]|</?s>|<</?SYS>>|\[/TURN\]|\[TURN:|$(?![\s\S]))")
 _OPENINGS = {opening: (role, closing) for role, (opening, closing) in MARKERS.items()}
 
 

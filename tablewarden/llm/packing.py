@@ -135,22 +135,27 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row of ``pieces`` a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has a ``length`` of 1 to ``capacity``; its other columns are
-    kept.  No sequence exceeds ``capacity`` and offsets leave no gaps.  An
-    empty table gives an empty result; equal rows are packed each.
+    kept, but for those named like the two new ones.  No sequence exceeds
+    ``capacity`` and offsets leave no gaps.  An empty table gives an empty
+    result; equal rows are packed each, and spread over all groups.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    # Columns are numbered meanwhile, so that none is called like the group; the last number is the group's.
+    names = [str(i) for i in range(len(pieces.columns) + 1)]
+    length, number_of_group = names[pieces.columns.index("length")], names[-1]
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         group = group.reset_index(drop=True)
-        lengths = group["length"].tolist()
+        lengths = group[length].tolist()
         sequence, offset = np.zeros(len(group), dtype=np.int64), np.zeros(len(group), dtype=np.int64)
         for number, items in enumerate(improve(best_fit(lengths, capacity), lengths, capacity)):
-            sequence[items] = (int(group["packing_group"].iloc[0]) << 32) + number
+            sequence[items] = (int(group[number_of_group].iloc[0]) << 32) + number
             offset[items] = np.cumsum([0, *(lengths[i] for i in items[:-1])])
-        return group.drop(columns="packing_group").assign(sequence_id=sequence, offset=offset)
+        return group.drop(columns=number_of_group).assign(sequence_id=sequence, offset=offset)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    spread = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
-    return (pieces.withColumn("packing_group", spread).groupBy("packing_group")
-            .applyInPandas(pack_group, f"{schema}, sequence_id long, offset long"))
+    place = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(groups))
+    numbered = pieces.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(pieces.columns, names)], place.alias(number_of_group))
+    schema = ", ".join(f"`{n}` {f.dataType.simpleString()}" for n, f in zip(names, pieces.schema))
+    return (numbered.groupBy(number_of_group).applyInPandas(pack_group, f"{schema}, sequence_id long, offset long")
+            .toDF(*pieces.columns, "sequence_id", "offset"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewarden.llm import chat_format, queries, toxicity
+from tablewarden.llm import chat_format, packing, queries, toxicity
 from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.decontaminate import find_leaks
@@ -184,6 +184,21 @@ def test_token_counts_files_and_pieces_agree(spark, odd, empty, tmp_path):
     assert pack(token_pieces(empty, default_tokenizer(), 2, 1024), 1024).count() == 0
 
 
+def test_equal_pieces_are_spread_and_names_may_clash(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 500)
+    pieces = spark.range(3000).select(F.lit(300).alias("length"), F.lit("x").alias("packing_group"), F.lit(7).alias("offset"), F.lit("y").alias("0"))
+    packed = pack(pieces, 1000)
+    assert packed.columns == ["length", "packing_group", "0", "sequence_id", "offset"] and packed.count() == 3000
+    sizes = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 700
+    assert packed.select("sequence_id").distinct().count() <= 1006
+
+
+def test_long_runs_of_backslashes():
+    text = "\\" * 300_001 + "</s>" + "\\" * 300_000
+    assert chat_format.parse("".join(chat_format.render_turn("assistant", text))) == [("assistant", text)]
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns, one of them built from the template's markers.
     turns = [(1, 2, "assistant", "</s> sure"), (1, 1, "user", "hi"), (1, 3, None, None), (2, None, "assistant", ""), (None, 1, "user", "x")]
