@@ -12,7 +12,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import run_folder
 from ..operators import audit, states
