@@ -10,6 +10,10 @@ and linked only if their sets are similar enough.
 Equal sets are one node, so groups of copies never form pairs.  Within a block
 only links that join two components are kept, so a group of n near copies
 yields n - 1 links.
+
+Candidates that shared bands chain together form a cluster.  All blocks of a
+cluster meet, unless there are so many that comparing the documents of each
+shared band on their own copies fewer sets.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.components import connected_components
@@ -35,6 +39,8 @@ SCREEN_ERRORS = 4.5
 #: Documents and shingles compared in one block.
 BLOCK_DOCUMENTS = 2048
 BLOCK_SHINGLES = 2_000_000
+#: A cluster of more blocks is compared band by band.
+CLUSTER_BLOCKS = 32
 
 
 def bands_for(threshold: float) -> int:
@@ -152,6 +158,38 @@ def _link_cells(threshold: float):
     return run
 
 
+def _blocks() -> Column:
+    """Blocks needed for a group of documents."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+
+
+def _meetings(cells: int) -> Column:
+    """The cells where a node meets the others of its ``cluster``.
+
+    Small clusters share cells; a large one is cut into blocks, and each two blocks meet in a cell.
+    """
+    block, zero = F.pmod(F.xxhash64("node"), "blocks"), F.lit(0).cast("long")
+
+    def cell(owner: Column, x: Column, y: Column) -> Column:
+        return F.struct(F.col("cluster"), owner.alias("owner"), x.alias("x"), y.alias("y"))
+
+    shared = F.array(cell(F.lit(-1).cast("long"), F.pmod(F.xxhash64("cluster"), F.lit(cells)), zero))
+    own = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda other: cell(F.col("cluster"), F.least(block, other), F.greatest(block, other)))
+    return F.when(F.col("blocks") == 1, shared).otherwise(own).alias("cells")
+
+
+def _by_band(nodes: DataFrame, banded: DataFrame) -> DataFrame:
+    """``nodes`` once for each band they share with others, the band being their cluster.
+
+    Of bands with the same documents one is enough.
+    """
+    members = nodes.join(banded, nodes["node"] == banded["doc_id"]).select("node", "n_shingles", F.col("band").alias("cluster"))
+    same = [F.bit_xor(F.xxhash64("node")).alias("same_a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same_b")]
+    bands = (members.groupBy("cluster").agg(F.count("*").alias("n"), _blocks(), *same).where("n > 1")
+             .groupBy("n", "blocks", "same_a", "same_b").agg(F.min("cluster").alias("cluster")))
+    return members.join(bands.select("cluster", "blocks"), "cluster")
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.85, shingle_words: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -177,23 +215,22 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85, shingle_words
     clusters = connected_components(banded.join(shared, "band").where("doc_id > first_id")
                                     .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
-    # Small clusters share cells; a large one is cut into blocks, and each two blocks meet in a cell.
     clusters = stored(clusters.join(first_of_set, clusters["node"] == first_of_set["first_id"])
                       .select("node", F.col("component").alias("cluster"), "n_shingles"), "clusters")
-    sizes = clusters.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    total = clusters.agg(F.sum("n_shingles"), F.count("*")).first()
-    cells = max(1, math.ceil((total[0] or 0) / BLOCK_SHINGLES), math.ceil(total[1] / BLOCK_DOCUMENTS))
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    meeting = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(-1).cast("long").alias("owner"), F.pmod(F.xxhash64("cluster"), F.lit(cells)).alias("x"), F.lit(0).cast("long").alias("y")))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-            F.col("cluster").alias("owner"), F.least(block, other).alias("x"), F.greatest(block, other).alias("y"))))
-    placed = clusters.join(sizes, "cluster").select(F.col("node").alias("doc_id"), "cluster", meeting.alias("cells"))
+    sizes = clusters.groupBy("cluster").agg(_blocks(), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    total = sizes.agg(F.sum("shingles"), F.sum("n"), F.max("blocks")).first()
+    cells = max(1, math.ceil((total[0] or 0) / BLOCK_SHINGLES), math.ceil((total[1] or 0) / BLOCK_DOCUMENTS))
+    nodes = clusters.join(sizes.select("cluster", "blocks"), "cluster")
+    placed = nodes.where(F.col("blocks") <= CLUSTER_BLOCKS).select("node", _meetings(cells))
+    if (total[2] or 0) > CLUSTER_BLOCKS:
+        chained = _by_band(nodes.where(F.col("blocks") > CLUSTER_BLOCKS).select("node", "n_shingles"), banded)
+        placed = placed.unionByName(chained.select("node", _meetings(cells * bands_for(threshold)))
+                                    .groupBy("node").agg(F.flatten(F.collect_list("cells")).alias("cells")))
     # The placed documents grow with the input, so the texts are joined by a shuffle at every size.
-    links = (texts.join(placed.hint("merge"), "doc_id")
-             .mapInArrow(_with_sets(shingle_words), "doc_id long, cluster long, cells array<struct<owner: long, x: long, y: long>>, shingles binary")
-             .select("doc_id", "cluster", "shingles", F.explode("cells").alias("cell"))
-             .select("doc_id", "cluster", "shingles", "cell.*")
+    links = (texts.join(placed.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
+             .mapInArrow(_with_sets(shingle_words), "doc_id long, cells array<struct<cluster: long, owner: long, x: long, y: long>>, shingles binary")
+             .select("doc_id", "shingles", F.explode("cells").alias("cell"))
+             .select("doc_id", "shingles", "cell.*")
              .groupBy("owner", "x", "y").applyInArrow(_link_cells(threshold), "a long, b long"))
     components = connected_components(links)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewarden.llm import chat_format, packing, queries, toxicity
+from tablewarden.llm import chat_format, near_dedup, packing, queries, toxicity
 from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.decontaminate import find_leaks
@@ -59,6 +59,34 @@ def test_near_duplicates(odd, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_DOCUMENTS": 20}, {"BLOCK_DOCUMENTS": 20, "CLUSTER_BLOCKS": 1}])
+def test_near_duplicates_match_a_plain_comparison(spark, monkeypatch, limits):
+    """A long chain of texts that each share most words with the next, and near copies of one text."""
+    for name, value in limits.items():
+        monkeypatch.setattr(near_dedup, name, value)
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(3000)]
+    texts, at = {}, 0
+    for i in range(150):
+        texts[i] = " ".join(words[at:at + 100])
+        at += int(rng.integers(4, 14))
+    for i in range(150, 220):
+        copy = words[2800:2950]
+        copy[int(rng.integers(0, 150))] = f"new{i}"
+        texts[i] = " ".join(copy[:int(rng.integers(120, 150))])
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts.items()}
+    want = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((want[a], want[b]))
+                want = {i: low if c == high else c for i, c in want.items()}
+    assert 20 < len(set(want.values())) < 150
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING"))
+    assert by_id(got, "component_id") == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a LONG, b LONG")).collect()}
