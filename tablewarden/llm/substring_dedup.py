@@ -10,18 +10,22 @@ into maximal intervals and cuts them out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.hashing import Words, slices
-from tablewarden.llm.storage import given_columns, with_others
+from tablewarden.llm.storage import given_columns, stored, with_others
 
-#: Documents whose ids differ only in so many low bits are handled together.
+#: Documents whose ids differ only in so many low bits are handled together, up to so many bytes of text.
 CHUNK_BITS = 10
+CHUNK_BYTES = 32 << 20
+#: Text whose window hashes are compared in one bucket, on average.
+BUCKET_BYTES = 64 << 20
 #: A task sends what it has gathered once it holds so many hashes.
 HELD_HASHES = 4_000_000
 
@@ -114,6 +118,26 @@ def _without(words: Words, removed: np.ndarray, a: int, b: int) -> str:
     return b"".join([*kept, words.bytes[at:words.ends[b - 1]]]).decode("utf-8", "surrogatepass")
 
 
+def _chunked(documents: DataFrame) -> tuple[DataFrame, int]:
+    """``documents`` with the lowest id of their chunk as ``_chunk``, and the bytes of all texts.
+
+    Where neighbouring documents are too long for one chunk, it is cut between ids.
+    """
+    doc_id = F.coalesce("doc_id", F.xxhash64("text"))
+    neighbours = F.shiftleft(F.shiftright("_id", CHUNK_BITS), CHUNK_BITS).alias("_neighbours")
+    sizes = documents.groupBy(doc_id.alias("_id")).agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("_neighbours").orderBy("_id")) - F.col("size")
+    parts = (sizes.select("_id", "size", neighbours).withColumn("part", F.floor(before / CHUNK_BYTES))
+             .groupBy("_neighbours", "part").agg(F.min("_id").alias("start"), F.sum("size").alias("size")))
+    parts = stored(parts, "chunks")
+    # One start for each CHUNK_BYTES of text at most.
+    starts = parts.where("part > 0").groupBy("_neighbours").agg(F.collect_list("start").alias("_starts"))
+    chunk = F.coalesce(F.array_max(F.filter("_starts", lambda start: start <= F.col("_id"))), "_neighbours")
+    chunks = (documents.withColumn("_id", doc_id).select("*", neighbours).join(F.broadcast(starts), "_neighbours", "left")
+              .withColumn("_chunk", chunk).drop("_id", "_neighbours", "_starts"))
+    return chunks, parts.agg(F.sum("size")).first()[0] or 0
+
+
 def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed``.
 
@@ -127,8 +151,9 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     documents = documents.drop("n_words", "n_removed")
     columns = given_columns(documents, ("doc_id", "text"))
     documents = with_others(documents, "doc_id", "text")
-    buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = documents.withColumn("_chunk", F.shiftright(F.coalesce("doc_id", F.xxhash64("text")), CHUNK_BITS)).repartition("_chunk")
+    chunks, size = _chunked(documents)
+    chunks = chunks.repartition("_chunk")
+    buckets = max(8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
     earlier = (chunks.mapInArrow(_chunk_hashes(window, buckets), "bucket long, chunk long, hashes binary")
                .groupBy("bucket").applyInArrow(_seen_earlier, "_chunk long, hashes binary"))
 

@@ -10,6 +10,7 @@ prefix sum of the shards' sizes.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,20 +26,38 @@ from tablewarden.llm.hashing import slices
 
 #: Stands for a null document id in a ``.docs`` file.
 NO_ID = -(1 << 63)
+#: Ids read at once, if a document isn't longer.
+READ_IDS = 4_000_000
 
 
-def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder) if ":" in folder else (pafs.LocalFileSystem(), folder)
+def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The storage and the folder in it; files on mounted storage are memory-mapped."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(uri)
 
 
-def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
-    """A file as an array: memory-mapped where the storage is mounted, else fetched."""
-    system, root = _file_system(folder)
-    if isinstance(system, pafs.LocalFileSystem):
-        with pa.memory_map(f"{root}/{name}") as source:
-            return np.frombuffer(source.read_buffer(), dtype=kind)
-    with system.open_input_file(f"{root}/{name}") as source:
-        return np.frombuffer(source.read_buffer(), dtype=kind)
+def file_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which tasks reach ``folder``, which is read as Spark reads paths.
+
+    A path without a scheme lies on Spark's default storage.  Storage that
+    tasks can't write plain files to is refused.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    uri = re.sub("^s3[an]:", "s3:", uri)
+    try:
+        _file_system(uri)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"token files can't be kept in {folder}: {error}") from error
+    return uri
+
+
+def _part(source: pa.NativeFile, kind: str, a: int, b: int) -> np.ndarray:
+    """Entries a..b of a file."""
+    width = np.dtype(kind).itemsize
+    source.seek(a * width)
+    return np.frombuffer(source.read_buffer((b - a) * width), dtype=kind)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
@@ -49,11 +68,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     first.  An empty table gives an empty manifest.  A task that runs again
     writes files of its own, and only the run that succeeds is in the manifest.
     """
+    spark = documents.sparkSession
+    uri = file_uri(spark, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
-        system, root = _file_system(folder)
+        system, root = _file_system(uri)
         system.create_dir(root, recursive=True)
         total, documents_seen = 0, 0
         with (system.open_output_stream(f"{root}/{name}.ids") as ids_file,
@@ -75,7 +97,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 "shard": [TaskContext.get().partitionId()], "name": [name], "kind": [kind],
                 "n_documents": [documents_seen], "n_ids": [total]})
 
-    spark = documents.sparkSession
     shards = (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
               .mapInArrow(write, "shard long, name string, kind string, n_documents long, n_ids long"))
     shards.write.parquet(f"{folder}/shards")
@@ -90,20 +111,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
+    uri = file_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_pylist():
-                ids = _mapped(folder, f"{shard['name']}.ids", shard["kind"])
-                offsets = _mapped(folder, f"{shard['name']}.offsets", "<u8").astype(np.int64)
-                doc_ids = _mapped(folder, f"{shard['name']}.docs", "<i8")
-                for at in range(0, len(doc_ids), 1000):
-                    bounds = offsets[at:at + 1001]
-                    some = doc_ids[at:at + 1000]
+        system, root = _file_system(uri)
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            name, n = f"{root}/{shard['name']}", shard["n_documents"]
+            with (system.open_input_file(f"{name}.ids") as ids_file, system.open_input_file(f"{name}.offsets") as offsets_file,
+                  system.open_input_file(f"{name}.docs") as docs_file):
+                offsets, doc_ids = _part(offsets_file, "<u8", 0, n + 1).astype(np.int64), _part(docs_file, "<i8", 0, n)
+                at = 0
+                while at < n:
+                    end = max(at + 1, min(at + 1000, int(np.searchsorted(offsets, offsets[at] + READ_IDS)) - 1))
+                    bounds, some = offsets[at:end + 1], doc_ids[at:end]
+                    ids = _part(ids_file, shard["kind"], bounds[0], bounds[-1])
                     yield pa.RecordBatch.from_arrays([
                         pa.array(some, mask=some == NO_ID), pa.array(bounds[:-1] + shard["base"]),
-                        pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])], type=pa.binary()),
+                        pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0])],
+                                 type=pa.binary()),
                     ], names=["doc_id", "start", "ids"])
+                    at = end
 
     # A row stands for a whole shard, so the rows must not be put together by their own small size.
     shards = manifest.repartition(max(1, manifest.count()), "shard")
