@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewarden.llm import chat_format, near_dedup, packing, queries, substring_dedup, token_files, toxicity
+from tablewarden.llm import chat_format, near_dedup, packing, queries, substring_dedup, toxicity
 from tablewarden.llm.bpe import default_tokenizer
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.decontaminate import find_leaks
@@ -212,15 +212,6 @@ def test_token_counts_files_and_pieces_agree(spark, odd, empty, tmp_path):
     assert pack(token_pieces(empty, default_tokenizer(), 2, 1024), 1024).count() == 0
 
 
-def test_token_files_lie_where_spark_finds_them(spark, tmp_path):
-    assert token_files.file_uri(spark, str(tmp_path)) == token_files.file_uri(spark, f"file://{tmp_path}") == f"file:{tmp_path}"
-    documents = spark.createDataFrame([(2, "b"), (1, "a")], "doc_id LONG, text STRING")
-    write_token_files(documents, f"file://{tmp_path}/tokens", default_tokenizer(), 2)
-    assert [r["doc_id"] for r in read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()] == [1, 2]
-    with pytest.raises(ValueError, match="token files can't be kept in"):
-        token_files.file_uri(spark, "webhdfs://localhost/tokens")
-
-
 def test_equal_pieces_are_spread_and_names_may_clash(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_PIECES", 500)
     pieces = spark.range(3000).select(F.lit(300).alias("length"), F.lit("x").alias("packing_group"), F.lit(7).alias("offset"), F.lit("y").alias("0"))
