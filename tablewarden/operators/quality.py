@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import sized_broadcast
+from ..functions.joins import semi_join, sized_broadcast
 from ..functions.text import any_null, key_values_text
 
 
@@ -151,6 +151,44 @@ def share_totals(employment: DataFrame) -> DataFrame:
 def quota_violations(employment: DataFrame, departments: DataFrame, head_limit: Decimal,
                      staff_limit: Decimal) -> DataFrame:
     """People whose total share is strictly above their limit."""
-    totals = share_limits(share_totals(employment), departments, head_limit, staff_limit)
+    return _over_limit(share_totals(employment), departments, head_limit, staff_limit)
+
+
+def _over_limit(totals: DataFrame, departments: DataFrame, head_limit: Decimal, staff_limit: Decimal) -> DataFrame:
+    totals = share_limits(totals, departments, head_limit, staff_limit)
     return (totals.where(F.col("total_share") > F.col("share_limit"))
             .select("fio", "total_share", "share_limit", "is_head"))
+
+
+def share_moves(changes: DataFrame) -> DataFrame:
+    """(fio, total_share): by how much changed rows move each person's total.
+
+    ``changes`` has the rows ``before`` (null for inserts) and ``after`` (null
+    for deletes).  Everyone who gained or lost a row or whose share changed is
+    listed, even if it evens out; changes of other columns touch nobody.
+    """
+    def part(image: str, sign: int):
+        return F.struct(F.col(f"{image}.fio").alias("fio"), (F.coalesce(F.col(f"{image}.share"), F.lit(0)) * sign).alias("share"))
+
+    same = F.lit(True)
+    for field in ("fio", "share"):
+        same = same & F.col(f"before.{field}").eqNullSafe(F.col(f"after.{field}"))
+    moved = changes.where(F.col("before").isNull() | F.col("after").isNull() | ~same)
+    return share_totals(moved.select(F.explode(F.array(part("before", -1), part("after", 1))).alias("part"))
+                        .select("part.*").where(F.col("fio").isNotNull()))
+
+
+def moved_totals(totals: DataFrame, moves: DataFrame) -> DataFrame:
+    """``totals`` (fio, total_share) brought up to date; people without rows left keep a total of 0."""
+    return share_totals(totals.unionByName(moves).withColumnRenamed("total_share", "share"))
+
+
+def quota_recheck(totals: DataFrame, moves: DataFrame, departments: DataFrame, head_limit: Decimal,
+                  staff_limit: Decimal) -> DataFrame:
+    """:func:`quota_violations` among the people in ``moves`` alone, from the ``totals`` before them.
+
+    Of the stored totals only those of touched people are summed again, so
+    the work beyond one narrow scan follows the changes, not the table.
+    """
+    touched = semi_join(totals, moves.select("fio"), ["fio"])
+    return _over_limit(moved_totals(touched, moves), departments, head_limit, staff_limit)

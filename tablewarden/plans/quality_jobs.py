@@ -4,6 +4,7 @@ keys, the share quota and a combined integrity report."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from ..config import run_folder
 from ..functions.joins import anti_join
 from ..operators import quality
-from .common import REPORT_COLUMNS, CURRENT_SQL, current_employment, tables
+from . import history_jobs
+from .common import CHANGES_END_SQL, CHANGES_MIDDLE_SQL, CURRENT_SQL, REPORT_COLUMNS, current_employment, tables
 from .hr import (EMPLOYMENT_COLUMNS, EMPLOYMENT_KEY, FOREIGN_KEYS, HEAD_SHARE_LIMIT, KEY_CANDIDATES,
                  STAFF_SHARE_LIMIT, UNIQUE_KEYS)
 
@@ -161,6 +163,36 @@ CHECK_QUOTA_SQL = f"""WITH {QUOTA_LIMITS_SQL}
 SELECT fio, total_share, share_limit, is_head FROM lim WHERE total_share > share_limit"""
 
 
+def quota_recheck(spark: SparkSession, root: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None,
+                  totals_path: str | None = None, new_totals_path: str | None = None) -> DataFrame:
+    """People above their quota at ``t2`` among those whose appointments changed since ``t1``.
+
+    The times default to those of ``change_capture``.  ``totals_path`` holds
+    everyone's total at ``t1`` as an earlier run left it under its
+    ``new_totals_path``; without it the totals are summed from the table as it
+    stood.  So a regular run checks each period's changes and never the whole
+    table again.
+    """
+    t = tables(spark, root)
+    changes = history_jobs.change_capture(spark, root, t1, t2)
+    moves = quality.share_moves(changes)
+    totals = (spark.read.parquet(totals_path) if totals_path
+              else quality.share_totals(history_jobs.table_as_of(spark, root, t1)))
+    if new_totals_path:
+        quality.moved_totals(totals, moves).write.mode("errorifexists").parquet(new_totals_path)
+    return quality.quota_recheck(totals, moves, t.departments, HEAD_SHARE_LIMIT, STAFF_SHARE_LIMIT)
+
+
+_SHARES = "SELECT fio, dept_no, position, share FROM"
+QUOTA_RECHECK_SQL = f"""WITH {CURRENT_SQL}, {history_jobs._as_of_sql('sa', CHANGES_MIDDLE_SQL)},
+{history_jobs._as_of_sql('sb', CHANGES_END_SQL)},
+touched AS (SELECT fio FROM ({_SHARES} sa EXCEPT {_SHARES} sb) UNION SELECT fio FROM ({_SHARES} sb EXCEPT {_SHARES} sa)),
+lim AS (SELECT fio, CAST(sum(share) AS DECIMAL(16,2)) AS total_share, fio IN (SELECT head_fio FROM departments) AS is_head
+        FROM sb WHERE fio IN (SELECT fio FROM touched) GROUP BY fio)
+SELECT fio, total_share, CAST(CASE WHEN is_head THEN {HEAD_SHARE_LIMIT} ELSE {STAFF_SHARE_LIMIT} END AS DECIMAL(8,2)) AS share_limit,
+  is_head FROM lim WHERE total_share > CASE WHEN is_head THEN {HEAD_SHARE_LIMIT} ELSE {STAFF_SHARE_LIMIT} END"""
+
+
 def integrity_violations(t) -> dict[str, DataFrame]:
     """Every rule's violation rows, keyed by rule name."""
     return {
