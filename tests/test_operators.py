@@ -1,7 +1,9 @@
 """Plain table operators on small rows built here (including nulls)."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.functions.joins import left_join
 from tablewarden.operators import changes, reports
 
 
@@ -87,3 +89,24 @@ def test_utc_date_ignores_the_session_time_zone(spark):
         assert str(df.select(utc_date("ts")).first()[0]) == "2026-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as between large tables: both sides are shuffled to 8 tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_left_join_spreads_rows_without_a_key(spark, shuffled_joins):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 100 == 0, F.col("id") % 300).alias("k"))
+    names = spark.createDataFrame([(0, "zero"), (100, "hundred"), (None, "none")], "k LONG, name STRING")
+    joined = left_join(rows, names, ["k"], "id")
+    assert sorted(joined.select("id", "k", "name").collect()) == sorted(rows.join(names, "k", "left").select("id", "k", "name").collect())
+    most = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 1000
