@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.functions.joins import left_join
-from tablewarden.operators import changes, reports
+from tablewarden.functions import joins
+from tablewarden.functions.joins import busy_left_join, left_join
+from tablewarden.operators import access, changes, reports
 
 
 def test_update_and_delete_where(spark):
@@ -110,3 +111,29 @@ def test_left_join_spreads_rows_without_a_key(spark, shuffled_joins):
     assert sorted(joined.select("id", "k", "name").collect()) == sorted(rows.join(names, "k", "left").select("id", "k", "name").collect())
     most = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert most < 1000
+
+
+def most_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_busy_left_join_spreads_a_frequent_key(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(joins, "BUSY_KEY_ROWS", 100)
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 4 > 0, 7).when(F.col("id") % 8 > 0, F.col("id") % 500).alias("k"))
+    names = spark.createDataFrame([(7, "seven"), (7, "again"), (4, "four"), (None, "none")], "k LONG, name STRING")
+    joined = busy_left_join(rows, names, "k", "id")
+    assert sorted(map(str, joined.select("id", "k", "name").collect())) == sorted(map(str, rows.join(names, "k", "left").select("id", "k", "name").collect()))
+    assert most_in_a_task(joined) < 2000
+
+
+def test_requests_of_a_busy_actor_reach_several_tasks(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(joins, "BUSY_KEY_ROWS", 100)
+    requests = spark.range(4000).select(F.col("id").alias("request_id"), F.when(F.col("id") % 40 > 0, "anna").otherwise("boris").alias("actor"))
+    logins = spark.createDataFrame([("anna", "Anna A"), ("boris", "Boris B")], "login_name STRING, fio STRING")
+    roles = spark.createDataFrame([("anna", "role_head")], "login_name STRING, role STRING")
+    grants = spark.createDataFrame([(1, "grant", "role_head", "employment", "delete", None)],
+                                   "seq LONG, effect STRING, grantee STRING, object STRING, action STRING, columns ARRAY<STRING>")
+    found = access.with_actors(requests, grants, logins, roles, "request_id")
+    assert {tuple(r) for r in found.groupBy("actor", "actor_fio", "has_delete").count().collect()} == {
+        ("anna", "Anna A", True, 3900), ("boris", "Boris B", None, 100)}
+    assert most_in_a_task(found) < 1500
